@@ -7,7 +7,7 @@ the layer as read back from the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_refinery.functions.parsing import (
@@ -17,12 +17,19 @@ from sales_refinery.functions.parsing import (
     serial_to_date,
 )
 from sales_refinery.functions.text import trim_spaces
+from sales_refinery.operators import approx as A
+from sales_refinery.operators import clusters as C
+from sales_refinery.operators import history as H
+from sales_refinery.operators import models as M
+from sales_refinery.operators import quality as Q
+from sales_refinery.operators import reports as P
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.plans.gold import brand_filter, to_gold
-from sales_refinery.plans.silver import DEFAULT_LABELS, conform, to_silver
+from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.schema import GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.sources import catalog
+from sales_refinery.sources import landing as L
 from sales_refinery.sources.tables import load, load_bronze, load_rules
 
 BRONZE_LAYER = "sales_bronze"
@@ -239,3 +246,203 @@ def order_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue (revenue minus store-funded discount) per order group of the brand."""
     return with_net_revenue(order_totals(brand_rows(spark, tables_dir))).select(*GOLD_KEYS, "net_revenue")
+
+
+
+# --- reports over gold --------------------------------------------------------------------
+
+
+def gold_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard figures per region and category."""
+    return P.gold_kpis(gold_of(spark, tables_dir))
+
+
+def daily_region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows and money totals per region and sale date."""
+    return P.daily_region_revenue(gold_of(spark, tables_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and net revenue per month, category and region."""
+    return P.monthly_category_revenue(gold_of(spark, tables_dir))
+
+
+def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and discount per store alias, store id and day."""
+    return P.store_daily_revenue(gold_of(spark, tables_dir))
+
+
+def cancellation_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled orders, their share and lost revenue per store alias and month."""
+    return P.cancellation_by_store(gold_of(spark, tables_dir))
+
+
+def top_stores_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-revenue store aliases per region and month."""
+    return P.top_stores_by_region(gold_of(spark, tables_dir))
+
+
+def rolling_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per store alias with its trailing seven-day sum."""
+    return P.rolling_store_revenue(gold_of(spark, tables_dir))
+
+
+def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly net revenue per region with the previous month and the growth."""
+    return P.month_over_month(gold_of(spark, tables_dir))
+
+
+def order_value_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows and revenue per category and revenue band."""
+    return P.order_value_buckets(gold_of(spark, tables_dir))
+
+
+def silver_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand silver against gold revenue and discount per sale date."""
+    silver = silver_of(spark, tables_dir)
+    gold = to_gold(silver, load_rules(spark, tables_dir))
+    return P.silver_gold_reconciliation(brand_filter(silver), gold)
+
+
+def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of gold order revenue per region."""
+    return A.approx_revenue_quantiles(gold_of(spark, tables_dir))
+
+
+def sample_gold_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample of gold order groups drawn within each region."""
+    return A.stratified_sample(gold_of(spark, tables_dir), "region", 0.1, seed=7)
+
+
+def store_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store aliases clustered into segments by their sales profile."""
+    return M.store_segments(gold_of(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-store revenue forecast for the week after gold's last sale date."""
+    return M.daily_revenue_forecast(gold_of(spark, tables_dir))
+
+
+def unmapped_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category for store names whose alias no keyword rule covers."""
+    rules = load_rules(spark, tables_dir)
+    names = _store_names(spark, tables_dir)
+    labelled = R.with_category(R.with_alias(names, rules["alias"]), rules["category"])
+    mapped, unmapped = M.category_training_set(labelled.select("store_name", "category"))
+    model = M.fit_category_model(mapped)
+    return M.predict_category(model, unmapped.select("store_name"))
+
+
+# --- reports over silver and the raw history ----------------------------------------------
+
+
+def cancel_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled rows per leading cancel reason."""
+    bronze = load_bronze(spark, tables_dir).withColumn("raw_cancel_reason", F.col("cancel_reason"))
+    return P.cancel_reason_breakdown(to_silver(bronze, carry=("raw_cancel_reason",)))
+
+
+def payment_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rows and item value per payment method, channel and delivery type."""
+    return P.payment_channel_mix(silver_of(spark, tables_dir))
+
+
+def incentive_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incentives, fees and item value per store id and month."""
+    return P.incentive_split(silver_of(spark, tables_dir))
+
+
+def refund_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with negative item value per store id and month."""
+    return P.refund_rows(silver_of(spark, tables_dir))
+
+
+def store_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity span, rows, revenue and longest gap per store id."""
+    return P.store_activity_span(silver_of(spark, tables_dir))
+
+
+def approx_distinct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct orders per store id and month."""
+    return A.approx_distinct_orders(silver_of(spark, tables_dir))
+
+
+def store_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each store id's name, their rows, whether a rule maps them, and how many."""
+    rows = silver_of(spark, tables_dir).where(F.col("store_id").isNotNull() & F.col("store_name").isNotNull())
+    per_name = rows.groupBy("store_id", "store_name").agg(F.count(F.lit(1)).alias("rows"))
+    mapped = R.with_alias(per_name, load(spark, tables_dir, "alias_rules"), matched_col="mapped")
+    return mapped.select(
+        "store_id", "store_name", "rows", "mapped", F.count(F.lit(1)).over(Window.partitionBy("store_id")).alias("variants")
+    )
+
+
+def store_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store ids grouped with every id and spelling linked to them through shared names."""
+    return C.id_name_components(silver_of(spark, tables_dir))
+
+
+def bronze_dedup_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw history without copies made by appending a batch twice."""
+    return H.dedup_loads(load_bronze(spark, tables_dir)).select(*load_bronze(spark, tables_dir).columns)
+
+
+def _dedup_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return to_silver(H.dedup_loads(load_bronze(spark, tables_dir)), carry=("source_file", "line_no", "loaded_at"))
+
+
+def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content repeated within a file under several line numbers."""
+    return H.repeated_lines(load_bronze(spark, tables_dir))
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between sale date and export file date, per month of loading."""
+    return H.late_row_report(_dedup_silver(spark, tables_dir))
+
+
+def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders spread over several files or with disagreeing dates or labels."""
+    return H.split_orders(_dedup_silver(spark, tables_dir))
+
+
+def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, empties, padding, distinct values and parse failures per raw column."""
+    return Q.column_quality_profile(load_bronze(spark, tables_dir))
+
+
+def strict_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw values strict parsing refuses, per silver column."""
+    return Q.strict_parse_errors(load_bronze(spark, tables_dir))
+
+
+def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish fully parsed rows as silver and the others to a quarantine table; return the latter."""
+    good, rejected = Q.split_rejects(load_bronze(spark, tables_dir))
+    good_path = catalog.write_version(good, "sales_silver_clean")
+    rejected_path = catalog.write_version(rejected, "sales_silver_rejects")
+    catalog.publish_layers(spark, {"sales_silver_clean": good_path, "sales_silver_rejects": rejected_path})
+    return catalog.read_layer(spark, "sales_silver_rejects")
+
+
+# --- landed files -------------------------------------------------------------------------
+
+
+def _new_landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = L.new_files(load(spark, tables_dir, "landing_lines"), load_bronze(spark, tables_dir))
+    return L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse files landed since the last load into raw rows; publish the misfit lines."""
+    rows, quarantine = _new_landed(spark, tables_dir)
+    catalog.publish(quarantine, "sales_landing_quarantine")
+    return rows
+
+
+def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced files against what landed: missing files and row-count mismatches."""
+    return L.manifest_check(
+        load(spark, tables_dir, "landing_files"), load(spark, tables_dir, "landing_lines"), load_bronze(spark, tables_dir)
+    )

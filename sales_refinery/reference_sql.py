@@ -268,3 +268,294 @@ SELECT 'region', CAST(store_id AS VARCHAR), priority, region,
 FROM region_rules
 QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY priority) > 1
 """
+
+GOLD_KPIS = f"""
+WITH {GOLD_ROWS}
+SELECT region, category,
+       count(DISTINCT (store_id, sale_date, order_id)) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(discount) AS DECIMAL(38,2)) AS discount,
+       CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue,
+       count(*) FILTER (WHERE net_revenue IS NULL) AS null_net_rows,
+       CAST(count(DISTINCT (store_id, sale_date, order_id)) FILTER (WHERE cancel_reason <> 'Sem Cancelamento') AS DOUBLE)
+         / count(DISTINCT (store_id, sale_date, order_id)) AS cancelled_share
+FROM gold GROUP BY ALL
+"""
+
+DAILY_REGION_REVENUE = f"""
+WITH {GOLD_ROWS}
+SELECT region, sale_date, count(*) AS gold_rows,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(discount) AS DECIMAL(38,2)) AS discount,
+       CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue
+FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_CATEGORY_REVENUE = f"""
+WITH {GOLD_ROWS}
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, category, region,
+       count(DISTINCT (store_id, sale_date, order_id)) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue
+FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL
+"""
+
+STORE_DAILY_REVENUE = f"""
+WITH {GOLD_ROWS}
+SELECT store_alias, store_id, sale_date,
+       count(DISTINCT coalesce(CAST(order_id AS VARCHAR), '<null>')) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(discount) AS DECIMAL(38,2)) AS discount
+FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL
+"""
+
+CANCELLATION_BY_STORE = f"""
+WITH {GOLD_ROWS},
+o AS (
+  SELECT store_alias, CAST(date_trunc('month', sale_date) AS DATE) AS month, store_id, sale_date, order_id,
+         bool_or(cancel_reason <> 'Sem Cancelamento') AS cancelled, sum(revenue) AS revenue
+  FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL
+)
+SELECT store_alias, month, count(*) AS orders, count(*) FILTER (WHERE cancelled) AS cancelled_orders,
+       CAST(count(*) FILTER (WHERE cancelled) AS DOUBLE) / count(*) AS cancelled_share,
+       CAST(coalesce(sum(revenue) FILTER (WHERE cancelled), 0) AS DECIMAL(38,2)) AS lost_revenue
+FROM o GROUP BY ALL
+"""
+
+CANCEL_REASON_BREAKDOWN = f"""
+SELECT trim(split_part(cancel_reason, ';', 1), ' ') AS reason, count(*) AS rows,
+       count(*) FILTER (WHERE strpos(cancel_reason, ';') > 0) AS with_note,
+       CAST(sum({_money('items_value')}) AS DECIMAL(38,2)) AS revenue
+FROM export_rows WHERE cancel_reason IS NOT NULL
+GROUP BY ALL
+"""
+
+PAYMENT_CHANNEL_MIX = f"""
+WITH {SILVER_ROWS}
+SELECT trim(payment_method, ' ') AS payment_method, trim(sales_channel, ' ') AS sales_channel,
+       trim(delivery_type, ' ') AS delivery_type, count(*) AS rows,
+       CAST(sum(items_amount) AS DECIMAL(38,2)) AS revenue,
+       count(*) / (SELECT count(*) FROM export_rows) AS row_share
+FROM silver GROUP BY ALL
+"""
+
+INCENTIVE_SPLIT = f"""
+WITH {SILVER_ROWS}
+SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+       CAST(coalesce(sum(platform_incentive), 0) AS DECIMAL(38,2)) AS platform_incentive,
+       CAST(coalesce(sum(store_incentive), 0) AS DECIMAL(38,2)) AS store_incentive,
+       CAST(coalesce(sum(delivery_fee), 0) AS DECIMAL(38,2)) AS delivery_fee,
+       CAST(coalesce(sum(items_amount), 0) AS DECIMAL(38,2)) AS items_amount,
+       count(*) AS rows
+FROM silver WHERE store_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL
+"""
+
+REFUND_ROWS = f"""
+WITH {SILVER_ROWS}
+SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS rows,
+       CAST(sum(items_amount) AS DECIMAL(38,2)) AS refunded
+FROM silver WHERE items_amount < 0 GROUP BY ALL
+"""
+
+SILVER_GOLD_RECONCILIATION = f"""
+WITH {GOLD_ROWS},
+s AS (SELECT sale_date, CAST(coalesce(sum(items_amount), 0) AS DECIMAL(38,2)) AS r,
+             CAST(coalesce(sum(store_incentive), 0) AS DECIMAL(38,2)) AS d FROM brand GROUP BY ALL),
+g AS (SELECT sale_date, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS r,
+             CAST(coalesce(sum(discount), 0) AS DECIMAL(38,2)) AS d FROM gold GROUP BY ALL)
+SELECT s.sale_date, s.r AS silver_revenue, coalesce(g.r, 0) AS gold_revenue,
+       s.d AS silver_discount, coalesce(g.d, 0) AS gold_discount,
+       s.r = coalesce(g.r, 0) AND s.d = coalesce(g.d, 0) AS matches
+FROM s LEFT JOIN g ON s.sale_date IS NOT DISTINCT FROM g.sale_date
+"""
+
+TOP_STORES_BY_REGION = f"""
+WITH {GOLD_ROWS},
+t AS (
+  SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month, store_alias,
+         CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+  FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL HAVING sum(revenue) IS NOT NULL
+)
+SELECT region, month, CAST(rank AS INTEGER) AS rank, store_alias, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, month ORDER BY revenue DESC,
+                               encode(store_alias) ASC) AS rank
+  FROM t) WHERE rank <= 5
+"""
+
+ROLLING_STORE_REVENUE = f"""
+WITH {GOLD_ROWS},
+d AS (SELECT store_alias, sale_date, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue
+      FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT a.store_alias, a.sale_date, a.revenue, CAST(sum(b.revenue) AS DECIMAL(38,2)) AS revenue_7d
+FROM d a JOIN d b ON a.store_alias = b.store_alias AND b.sale_date BETWEEN a.sale_date - 6 AND a.sale_date
+GROUP BY a.store_alias, a.sale_date, a.revenue
+"""
+
+MONTH_OVER_MONTH = f"""
+WITH {GOLD_ROWS},
+m AS (SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+             CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,2)) AS net_revenue
+      FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT a.region, a.month, a.net_revenue, b.net_revenue AS previous,
+       CASE WHEN b.net_revenue <> 0 THEN CAST((a.net_revenue - b.net_revenue) AS DOUBLE) / CAST(b.net_revenue AS DOUBLE) END AS growth
+FROM m a LEFT JOIN m b ON a.region = b.region AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+ORDER_VALUE_BUCKETS = f"""
+WITH {GOLD_ROWS}
+SELECT category,
+       CASE WHEN revenue IS NULL THEN 'null' WHEN revenue < 0 THEN 'negative' WHEN revenue < 20 THEN '0-20'
+            WHEN revenue < 50 THEN '20-50' WHEN revenue < 100 THEN '50-100' WHEN revenue < 500 THEN '100-500'
+            ELSE '500+' END AS band,
+       count(*) AS rows, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+FROM gold GROUP BY ALL
+"""
+
+STORE_ACTIVITY_SPAN = f"""
+WITH {SILVER_ROWS},
+d AS (SELECT store_id, sale_date, count(*) AS n, sum(items_amount) AS r FROM silver
+      WHERE store_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, sale_date - lag(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) AS gap FROM d)
+SELECT store_id, min(sale_date) AS first_sale, max(sale_date) AS last_sale, count(*) AS active_days,
+       CAST(sum(n) AS BIGINT) AS rows, CAST(sum(r) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS gap_days
+FROM g GROUP BY store_id
+"""
+
+DEDUPLICATED_LOADS = """
+SELECT source_file, line_no, any_value(order_no) AS order_no, any_value(store_name) AS store_name,
+       any_value(store_id) AS store_id, any_value(date_serial) AS date_serial,
+       any_value(delivery_fee) AS delivery_fee, any_value(items_value) AS items_value,
+       any_value(platform_incentive) AS platform_incentive, any_value(store_incentive) AS store_incentive,
+       any_value(payment) AS payment, any_value(cancel_reason) AS cancel_reason,
+       any_value(delivery_type) AS delivery_type, any_value(sales_channel) AS sales_channel,
+       min(loaded_at) AS loaded_at
+FROM export_rows GROUP BY source_file, line_no
+"""
+
+# Silver rows over the history without repeated loads of a line.
+_DEDUP_SILVER = SILVER_ROWS.replace("FROM export_rows", f"FROM ({DEDUPLICATED_LOADS})")
+
+REPEATED_LINES = """
+WITH per_line AS (
+  SELECT source_file, order_no, store_name, store_id, date_serial, delivery_fee, items_value,
+         platform_incentive, store_incentive, payment, cancel_reason, delivery_type, sales_channel,
+         line_no, count(*) AS n
+  FROM export_rows GROUP BY ALL
+)
+SELECT source_file, order_no, min(line_no) AS first_line, count(*) AS copies, max(n) AS loads
+FROM per_line
+GROUP BY source_file, order_no, store_name, store_id, date_serial, delivery_fee, items_value,
+         platform_incentive, store_incentive, payment, cancel_reason, delivery_type, sales_channel
+HAVING count(*) > 1
+"""
+
+LATE_ROWS = f"""
+WITH {_DEDUP_SILVER},
+l AS (SELECT *, CAST(strptime(regexp_extract(source_file, 'orders_([0-9]{{8}})', 1), '%Y%m%d') AS DATE) - sale_date AS lag
+      FROM silver WHERE sale_date IS NOT NULL)
+SELECT CAST(date_trunc('month', loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month,
+       CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 2 THEN '0-2' WHEN lag <= 7 THEN '3-7'
+            WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS bucket,
+       count(*) AS rows, CAST(max(lag) AS INTEGER) AS max_lag
+FROM l GROUP BY ALL
+"""
+
+SPLIT_ORDERS = f"""
+WITH {_DEDUP_SILVER}
+SELECT order_id, store_id, count(DISTINCT source_file) AS files, count(*) AS rows,
+       count(DISTINCT (sale_date, cancel_reason, payment_method)) AS variants,
+       min(loaded_at) AS first_load, max(loaded_at) AS last_load
+FROM silver WHERE order_id IS NOT NULL GROUP BY order_id, store_id
+HAVING count(DISTINCT source_file) > 1 OR count(DISTINCT (sale_date, cancel_reason, payment_method)) > 1
+"""
+
+_FAILS = {
+    "order_id": ("order_no", _int("order_no")),
+    "store_id": ("store_id", _int("store_id")),
+    "sale_date": ("date_serial", _int("date_serial", "INTEGER")),
+    "delivery_fee": ("delivery_fee", _money("delivery_fee")),
+    "items_amount": ("items_value", _money("items_value")),
+    "platform_incentive": ("platform_incentive", _money("platform_incentive")),
+    "store_incentive": ("store_incentive", _money("store_incentive")),
+}
+
+SILVER_REJECTS = f"""
+WITH f AS (
+  SELECT source_file, line_no,
+         list_filter([{', '.join(f"CASE WHEN {raw} IS NOT NULL AND ({expr}) IS NULL THEN '{name}' END" for name, (raw, expr) in _FAILS.items())}], lambda x: x IS NOT NULL) AS failed,
+         coalesce({', '.join(f"CASE WHEN {raw} IS NOT NULL AND ({expr}) IS NULL THEN {raw} END" for name, (raw, expr) in _FAILS.items())}) AS raw_value
+  FROM export_rows
+)
+SELECT source_file, line_no, array_to_string(failed, ',') AS failed_columns, raw_value
+FROM f WHERE len(failed) > 0
+"""
+
+_STRICT_INT = "CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN try_cast(trim({c}, ' ') AS {t}) END"
+_STRICT_FAILS = {
+    "order_id": ("order_no", _STRICT_INT.format(c="order_no", t="BIGINT")),
+    "store_id": ("store_id", _STRICT_INT.format(c="store_id", t="BIGINT")),
+    "sale_date": ("date_serial", _STRICT_INT.format(c="date_serial", t="INTEGER")),
+    **{k: v for k, v in _FAILS.items() if k not in ("order_id", "store_id", "sale_date")},
+}
+
+STRICT_PARSE_ERRORS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {raw} IS NOT NULL AND ({expr}) IS NULL) AS failures, "
+    f"decode(min(CASE WHEN {raw} IS NOT NULL AND ({expr}) IS NULL THEN encode({raw}) END)) AS example "
+    f"FROM export_rows"
+    for name, (raw, expr) in _STRICT_FAILS.items()
+)
+
+_PARSED_RAW = {raw: expr for raw, expr in _FAILS.values()}
+COLUMN_QUALITY_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = '') AS empties, "
+    f"count(*) FILTER (WHERE {c} <> '' AND {c} <> trim({c}, ' ')) AS padded, "
+    f"count(DISTINCT {c}) AS distinct_values, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_PARSED_RAW[c]}) IS NULL)" if c in _PARSED_RAW else "CAST(0 AS BIGINT)")
+    + " AS parse_failures FROM export_rows"
+    for c in ["order_no", "store_name", "store_id", "date_serial", "delivery_fee", "items_value",
+              "platform_incentive", "store_incentive", "payment", "cancel_reason", "delivery_type", "sales_channel"]
+)
+
+STORE_NAME_VARIANTS = f"""
+WITH {SILVER_ROWS},
+{_ALIAS_KEYS},
+{_name_alias('silver')},
+p AS (SELECT store_id, store_name, count(*) AS rows FROM silver
+      WHERE store_id IS NOT NULL AND store_name IS NOT NULL GROUP BY ALL)
+SELECT p.store_id, p.store_name, p.rows, na.store_name IS NOT NULL AS mapped,
+       count(*) OVER (PARTITION BY p.store_id) AS variants
+FROM p LEFT JOIN name_alias na ON na.store_name = p.store_name
+"""
+
+FILE_MANIFEST = """
+WITH a AS (
+  SELECT source_file, count(*) AS arrivals, arg_max(declared_rows, (arrived_at, arrival_id)) AS declared_rows
+  FROM landing_files GROUP BY source_file
+),
+landed AS (SELECT source_file, count(*) FILTER (WHERE line_no > 1 AND octet_length(raw_line) > 0) AS n
+           FROM landing_lines GROUP BY source_file),
+loaded AS (SELECT source_file, count(DISTINCT line_no) AS n FROM export_rows GROUP BY source_file),
+f AS (SELECT a.*, CASE WHEN landed.source_file IS NOT NULL THEN landed.n ELSE loaded.n END AS found_rows
+      FROM a LEFT JOIN landed USING (source_file) LEFT JOIN loaded USING (source_file))
+SELECT source_file, arrivals, declared_rows, found_rows,
+       CASE WHEN found_rows IS NULL THEN 'missing' WHEN declared_rows IS NULL THEN 'undeclared'
+            WHEN declared_rows <> found_rows THEN 'mismatch' ELSE 'ok' END AS status
+FROM f
+"""
+
+_THOUSANDS = r"""
+CASE
+  WHEN strpos(t, ',') > 0 THEN
+    CASE WHEN regexp_full_match(replace(replace(t, '.', ''), ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN try_cast(replace(replace(t, '.', ''), ',', '.') AS DECIMAL(10,2)) END
+  WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN try_cast(t AS DECIMAL(10,2))
+  WHEN regexp_full_match(t, '[+-]?[0-9]{1,3}(\.[0-9]{3})+') THEN try_cast(replace(t, '.', '') AS DECIMAL(10,2))
+END"""
+
+THOUSANDS_MONEY = f"""
+WITH {_distinct_raw(['delivery_fee', 'items_value', 'platform_incentive', 'store_incentive'])},
+p AS (SELECT raw, trim(regexp_replace(trim(raw, ' '), '^R\\$ *', ''), ' ') AS t FROM raws)
+SELECT raw, {_THOUSANDS} AS amount FROM p
+"""
