@@ -25,9 +25,10 @@ from sales_refinery.operators import quality as Q
 from sales_refinery.operators import reports as P
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
+from sales_refinery.plans import incremental as I
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.silver import conform, to_silver
-from sales_refinery.schema import GOLD_KEYS, SILVER_COLUMNS
+from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
 from sales_refinery.sources.tables import load, load_bronze, load_rules
@@ -35,6 +36,9 @@ from sales_refinery.sources.tables import load, load_bronze, load_rules
 BRONZE_LAYER = "sales_bronze"
 SILVER_LAYER = "sales_silver"
 GOLD_LAYER = "sales_gold"
+GROUP_STATE_LAYER = "sales_gold_groups"
+ORDERS_LAYER = "sales_silver_orders"
+HISTORY_LAYER = "sales_history"
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,3 +450,39 @@ def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.manifest_check(
         load(spark, tables_dir, "landing_files"), load(spark, tables_dir, "landing_lines"), load_bronze(spark, tables_dir)
     )
+
+
+def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of newly landed files, stamped with the time of this run as ``loaded_at``."""
+    rows, _ = _new_landed(spark, tables_dir)
+    return rows.withColumn("loaded_at", F.current_timestamp())
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly landed rows to the raw history and update only the gold groups they touch.
+
+    The starting point is gold over the raw history, kept as a group state at the full
+    eight-key grain. The new rows are appended to the history as a new, immutable part; their
+    group totals are merged into the state; the state and the gold built from it are then
+    published together.
+    """
+    rules = load_rules(spark, tables_dir)
+    bronze = load_bronze(spark, tables_dir)
+    I.publish_gold_state(spark, I.group_totals(bronze), rules, GROUP_STATE_LAYER, GOLD_LAYER)
+    columns = [f.name for f in BRONZE_SCHEMA.fields]
+    catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
+    part = catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)
+    appended = spark.read.parquet(part)
+    state = I.merge_group_totals(catalog.read_layer(spark, GROUP_STATE_LAYER), I.group_totals(appended))
+    return I.publish_gold_state(spark, state, rules, GROUP_STATE_LAYER, GOLD_LAYER)
+
+
+def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the raw history into the order-keyed silver layer, twice; return the layer.
+
+    The second application must change nothing: each order keeps the rows of its latest file.
+    """
+    bronze = load_bronze(spark, tables_dir)
+    spark.sql(f"DROP VIEW IF EXISTS {catalog.qualified_name(ORDERS_LAYER)}")
+    I.upsert_orders(spark, ORDERS_LAYER, bronze)
+    return I.upsert_orders(spark, ORDERS_LAYER, bronze).select(*SILVER_COLUMNS, "source_file")

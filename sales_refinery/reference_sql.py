@@ -559,3 +559,14 @@ WITH {_distinct_raw(['delivery_fee', 'items_value', 'platform_incentive', 'store
 p AS (SELECT raw, trim(regexp_replace(trim(raw, ' '), '^R\\$ *', ''), ' ') AS t FROM raws)
 SELECT raw, {_THOUSANDS} AS amount FROM p
 """
+
+LATEST_FILE_PER_ORDER = f"""
+WITH {_DEDUP_SILVER},
+w AS (SELECT order_id, store_id, max({{'l': loaded_at, 's': source_file}}).s AS f
+      FROM silver WHERE order_id IS NOT NULL GROUP BY ALL)
+SELECT s.order_id, s.store_name, s.store_id, s.sale_date, s.delivery_fee, s.items_amount,
+       s.platform_incentive, s.store_incentive, s.payment_method, s.cancel_reason,
+       s.delivery_type, s.sales_channel, s.source_file
+FROM silver s JOIN w ON s.order_id = w.order_id AND s.store_id IS NOT DISTINCT FROM w.store_id
+                    AND s.source_file = w.f
+"""

@@ -9,6 +9,8 @@ is a retention decision left to the operator.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_refinery.session import layer_root, run_id
@@ -81,3 +83,36 @@ def read_qualified(
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of a layer, for inspection; which rows is unspecified."""
     return df.limit(n)
+
+
+_PARQUET_PATH = re.compile(r"parquet\.`((?:[^`]|``)*)`")
+
+
+def layer_paths(spark: SparkSession, name: str, database: str = DATABASE) -> list[str]:
+    """Parquet folders a layer currently reads, in order; empty if the layer does not exist."""
+    if not spark.catalog.tableExists(qualified_name(name, CATALOG, database)):
+        return []
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(name, CATALOG, database)}").collect()
+    text = next((r["data_type"] for r in rows if r["col_name"] == "View Text"), "")
+    return [p.replace("``", "`") for p in _PARQUET_PATH.findall(text)]
+
+
+def point_layer_union(
+    spark: SparkSession, name: str, paths: list[str], columns: list[str], database: str = DATABASE
+) -> None:
+    """Create or replace view ``name`` as the union of Parquet folders, each read as ``columns``."""
+    select = ", ".join(_quote(c) for c in columns)
+    body = " UNION ALL ".join(f"SELECT {select} FROM parquet.{_quote(p)}" for p in paths)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(CATALOG)}.{_quote(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(name, CATALOG, database)} AS {body}")
+
+
+def append_layer(df: DataFrame, name: str, root: str | None = None, database: str = DATABASE) -> str:
+    """Append ``df`` to an append-only layer: write a new folder, then add it to the layer's view.
+
+    Rows already in the layer are never rewritten. Returns the new folder.
+    """
+    spark = df.sparkSession
+    path = write_version(df, name, root)
+    point_layer_union(spark, name, layer_paths(spark, name, database) + [path], df.columns, database)
+    return path
