@@ -570,3 +570,16 @@ SELECT s.order_id, s.store_name, s.store_id, s.sale_date, s.delivery_fee, s.item
 FROM silver s JOIN w ON s.order_id = w.order_id AND s.store_id IS NOT DISTINCT FROM w.store_id
                     AND s.source_file = w.f
 """
+
+STORE_DAY_WATERMARK = f"""
+WITH {SILVER_ROWS},
+kept AS (SELECT * FROM silver WHERE sale_date IS NOT NULL AND store_id IS NOT NULL),
+batches AS (
+  SELECT loaded_at, max(max(sale_date)) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM kept GROUP BY loaded_at
+)
+SELECT k.store_id, k.sale_date, count(*) AS rows, CAST(sum(k.items_amount) AS DECIMAL(20,2)) AS revenue
+FROM kept k JOIN batches b USING (loaded_at)
+WHERE b.seen IS NULL OR k.sale_date >= b.seen - 3
+GROUP BY ALL
+"""
