@@ -99,3 +99,14 @@ BRAND = "Lumar"
 
 # Spreadsheet day serials count days from this date (serial 0).
 SERIAL_EPOCH = "1899-12-30"
+
+SILVER_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("store_name", T.StringType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+    ]
+    + [T.StructField(c, MONEY_TYPE) for c in MONEY_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in ("payment_method", "cancel_reason", "delivery_type", "sales_channel")]
+)

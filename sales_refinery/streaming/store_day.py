@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.plans.silver import to_silver
+from sales_refinery.schema import SILVER_SCHEMA
 from sales_refinery.streaming.state import read_parts, read_version, write_part
 
 DAY_SCHEMA = T.StructType(
@@ -26,6 +27,7 @@ DAY_SCHEMA = T.StructType(
     ]
 )
 MARK_SCHEMA = T.StructType([T.StructField("max_sale_date", T.DateType())])
+LATE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def _day_totals(df: DataFrame) -> DataFrame:
@@ -86,6 +88,6 @@ def store_day_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return closed.unionByName(still_open)
 
 
-def late_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows set aside as late, with the batch that brought them."""
-    return read_parts(spark, f"{out_dir}/late", schema)
+    return read_parts(spark, f"{out_dir}/late", LATE_SCHEMA)
