@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sales_refinery.operators.reports import month_of
 
+# Low 53 bits of a 64-bit hash: a uniform draw in [0, 1) with double precision.
+_MASK = (1 << 53) - 1
+
 
 def approx_distinct_orders(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct order ids per store id and month (HyperLogLog++, relative SD ``rsd``).
@@ -50,11 +53,15 @@ def stratified_sample(
     """Bernoulli sample drawing ``fraction`` of the rows within each stratum.
 
     ``fraction`` is one rate for every stratum or a rate per stratum value (``default`` for the
-    others). Each row is kept independently, so no stratum is ever gathered in one task.
+    others). Each row is kept or dropped on its own, so no stratum is ever gathered in one task.
+    The draw is a seeded hash of the row's values rather than a random number, so a task that
+    is retried after a lost executor keeps exactly the same rows; identical rows are drawn
+    together, and every row is still kept with its stratum's rate.
     """
     if isinstance(fraction, dict):
         rates = F.create_map(*[x for k, v in fraction.items() for x in (F.lit(k), F.lit(float(v)))])
         rate: Column = F.coalesce(rates[F.col(stratum)], F.lit(float(default)))
     else:
         rate = F.lit(float(fraction))
-    return df.where(F.rand(seed) < rate)
+    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit(_MASK)) / F.lit(float(_MASK + 1))
+    return df.where(draw < rate)

@@ -74,8 +74,7 @@ def with_alias(
     spaces stripped; normalized rules compare normal forms of both sides. With
     ``matched_col``, also add whether any rule matched.
     """
-    keys = alias_rule_keys(alias_rules, kinds)
-    keys, small = bounded_broadcast(keys)
+    keys, small = bounded_broadcast(alias_rule_keys(alias_rules, kinds), bound_by=alias_rules)
     if small:
         out = _probe_aliases(df, name_col, keys, kinds, broadcast=True)
     else:
@@ -106,7 +105,7 @@ def with_region(
     matched_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the region of the lowest-priority rule for the store id, else ``default``."""
-    keys, _ = bounded_broadcast(region_rule_keys(region_rules))
+    keys, _ = bounded_broadcast(region_rule_keys(region_rules), bound_by=region_rules)
     out = df.join(keys, F.col(id_col) == F.col("_rule_store_id"), "left")
     out = out.withColumn(out_col, F.coalesce(F.col("_rule_region"), F.lit(default)))
     if matched_col:

@@ -16,12 +16,17 @@ MAX_BROADCAST_ROWS = 200_000
 LAYER_ROOT_CONF = "spark.sales_refinery.layerRoot"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
     """Return ``(broadcast(df), True)`` if ``df`` has at most ``max_rows`` rows, else ``(df, False)``.
 
-    Counting reads only the (small) lookup table, never fact rows.
+    ``bound_by`` may name a table at least as large as ``df`` (such as the rule table that
+    ``df`` aggregates); counting it is then enough and cheaper. Only lookup tables are ever
+    counted, never fact rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if bound_by is None else bound_by
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 

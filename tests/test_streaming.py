@@ -147,7 +147,10 @@ def _raw(batch, order, serial, items):
 
 def test_store_day_watermark(spark):
     epoch = dt.date(1899, 12, 30)
-    day = lambda d: (dt.date(2024, 1, d) - epoch).days
+
+    def day(d):
+        return (dt.date(2024, 1, d) - epoch).days
+
     batches = [
         [_raw(0, 1, day(10), "1,00"), _raw(0, 2, day(12), "2,00")],
         [_raw(1, 3, day(8), "4,00"), _raw(1, 4, day(9), "8,00"), _raw(1, 5, day(20), "16,00")],
