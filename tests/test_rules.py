@@ -51,7 +51,7 @@ def test_alias_match_kinds(spark, alias_rules, kinds, column):
 def test_alias_lookup_without_broadcast_matches(spark, alias_rules, monkeypatch):
     names = spark.createDataFrame([(n,) for n in EXPECTED] + [(None,)], "store_name string")
     small = sorted(R.with_alias(names, alias_rules).collect(), key=str)
-    monkeypatch.setattr(R, "bounded_broadcast", lambda df, max_rows=0: (df, False))
+    monkeypatch.setattr(R, "bounded_broadcast", lambda df, max_rows=0, bound_by=None: (df, False))
     large = sorted(R.with_alias(names, alias_rules).collect(), key=str)
     assert small == large
 
