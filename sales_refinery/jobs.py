@@ -27,6 +27,7 @@ from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans.gold import brand_filter, to_gold
+from sales_refinery.plans.quarantine import publish_with_quarantine
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.sources import catalog
@@ -423,11 +424,7 @@ def strict_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish fully parsed rows as silver and the others to a quarantine table; return the latter."""
-    good, rejected = Q.split_rejects(load_bronze(spark, tables_dir))
-    good_path = catalog.write_version(good, "sales_silver_clean")
-    rejected_path = catalog.write_version(rejected, "sales_silver_rejects")
-    catalog.publish_layers(spark, {"sales_silver_clean": good_path, "sales_silver_rejects": rejected_path})
-    return catalog.read_layer(spark, "sales_silver_rejects")
+    return publish_with_quarantine(load_bronze(spark, tables_dir), "sales_silver_clean", "sales_silver_rejects")
 
 
 # --- landed files -------------------------------------------------------------------------

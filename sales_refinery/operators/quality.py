@@ -6,38 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_refinery.functions.text import trim_spaces
-from sales_refinery.plans.silver import LENIENT_PARSERS, parse_failed, to_silver
-from sales_refinery.schema import EXPORT_COLUMNS, SILVER_NAMES
+from sales_refinery.plans.silver import LENIENT_PARSERS, parse_failed, silver_column
+from sales_refinery.schema import EXPORT_COLUMNS, SILVER_COLUMNS, SILVER_NAMES
 
 # Raw columns that silver parses, in silver column order.
 PARSED_RAW = [c for c in EXPORT_COLUMNS if c in LENIENT_PARSERS]
 
 
-def with_failures(bronze: DataFrame, mode: str = "lenient") -> DataFrame:
-    """Add ``failed_columns`` (silver names of values that did not parse, joined by ',') and
-    ``raw_value`` (raw text of the first of them); both NULL for a fully parsed row."""
-    names = F.array_compact(
-        F.array(*[F.when(parse_failed(c, mode), F.lit(SILVER_NAMES[c])) for c in PARSED_RAW])
+REJECT_COLUMNS = ["source_file", "line_no", "failed_columns", "raw_value"]
+
+
+def mark_rejects(bronze: DataFrame) -> DataFrame:
+    """Silver rows with their line key, ``failed_columns`` and ``raw_value``.
+
+    Every value is parsed once; a value failed when its raw text is not NULL but its parsed
+    value is. ``failed_columns`` joins the failed silver column names with ',' in silver
+    column order and ``raw_value`` is the raw text of the first of them; both are NULL for a
+    fully parsed row.
+    """
+    parsed = bronze.select(
+        *[silver_column(c) for c in EXPORT_COLUMNS],
+        "source_file",
+        "line_no",
+        *[F.col(c).alias(f"_raw_{c}") for c in PARSED_RAW],
     )
-    first_raw = F.coalesce(*[F.when(parse_failed(c, mode), F.col(c)) for c in PARSED_RAW])
-    return bronze.withColumn("_failed", names).select(
-        "*",
+    failed = {c: F.col(f"_raw_{c}").isNotNull() & F.col(SILVER_NAMES[c]).isNull() for c in PARSED_RAW}
+    names = F.array_compact(F.array(*[F.when(failed[c], F.lit(SILVER_NAMES[c])) for c in PARSED_RAW]))
+    first_raw = F.coalesce(*[F.when(failed[c], F.col(f"_raw_{c}")) for c in PARSED_RAW])
+    return parsed.withColumn("_failed", names).select(
+        *SILVER_COLUMNS,
+        "source_file",
+        "line_no",
         F.when(F.size("_failed") > 0, F.array_join("_failed", ",")).alias("failed_columns"),
         first_raw.alias("raw_value"),
-    ).drop("_failed")
+    )
 
 
 def split_rejects(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (good silver rows, rejected rows with their failed columns).
 
     Good rows parse fully; every other row is rejected exactly once, so the two counts add
-    up to the input's.
+    up to the input's. To produce both in one pass, write ``mark_rejects`` once (see
+    ``plans.quarantine``) instead of consuming the two frames separately.
     """
-    marked = with_failures(bronze)
-    good = to_silver(marked.where(F.col("failed_columns").isNull()))
-    rejected = marked.where(F.col("failed_columns").isNotNull()).select(
-        "source_file", "line_no", "failed_columns", "raw_value"
-    )
+    marked = mark_rejects(bronze)
+    good = marked.where(F.col("failed_columns").isNull()).select(*SILVER_COLUMNS)
+    rejected = marked.where(F.col("failed_columns").isNotNull()).select(*REJECT_COLUMNS)
     return good, rejected
 
 

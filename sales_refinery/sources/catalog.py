@@ -37,10 +37,14 @@ def point_layer(spark: SparkSession, name: str, path: str, database: str = DATAB
     )
 
 
+def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A new, never reused folder for a version of layer ``name``."""
+    return f"{root or layer_root(spark)}/{name}/{run_id()}"
+
+
 def write_version(df: DataFrame, name: str, root: str | None = None) -> str:
     """Write ``df`` to a new, never reused folder for layer ``name`` and return its path."""
-    root = root or layer_root(df.sparkSession)
-    path = f"{root}/{name}/{run_id()}"
+    path = new_version_path(df.sparkSession, name, root)
     df.write.mode("errorifexists").parquet(path)
     return path
 

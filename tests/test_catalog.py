@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sales_refinery.operators.quality import split_rejects
+from sales_refinery.plans.quarantine import publish_with_quarantine
 from sales_refinery.sources import catalog
+from sales_refinery.sources.tables import load_bronze
+from tests.helpers import assert_same_rows, tables_dir
 
 
 def test_replace_changes_rows_and_schema(spark):
@@ -37,3 +41,12 @@ def test_preview_returns_actual_rows(spark):
     df = spark.range(100).withColumn("x", F.col("id") % 7)
     rows = catalog.preview(df, 10).collect()
     assert len(rows) == 10 and all(r["x"] == r["id"] % 7 for r in rows)
+
+
+def test_clean_and_quarantine_in_one_pass(spark):
+    bronze = load_bronze(spark, tables_dir("odd"))
+    rejected = publish_with_quarantine(bronze, "t_clean", "t_rejects")
+    good, expected_rejected = split_rejects(bronze)
+    assert_same_rows(rejected.collect(), expected_rejected.collect())
+    assert_same_rows(catalog.read_layer(spark, "t_clean").collect(), good.collect())
+    assert good.count() + rejected.count() == bronze.count()
