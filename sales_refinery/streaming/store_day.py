@@ -1,15 +1,19 @@
 """Streaming daily revenue per store with an event-time watermark on the sale date.
 
-Each micro-batch of raw rows is parsed to silver. The batch's watermark is the greatest
-sale date of all earlier batches minus ``delay_days``; rows dated before it are late: they
-go to a side table with their batch id and are not counted. Counted rows are added to the
-open (store, day) totals; days that fall behind the new watermark are closed, emitted once
-to the output parts and dropped from the state, so the state only holds recent days.
+Raw rows arrive in loads (rows sharing ``loaded_at``), loads in ``loaded_at`` order; a
+micro-batch may carry several loads. Each row is parsed to silver. A load's watermark is the
+greatest sale date of all earlier loads minus ``delay_days``: the stored maximum of earlier
+micro-batches combined with a running maximum over the earlier loads of the same batch
+(computed on one row per load). Rows dated before their load's watermark are late: they go
+to a side table with their batch id and are not counted. Counted rows are added to the open
+(store, day) totals; days that fall behind the watermark after the batch are closed,
+emitted once to the output parts and dropped from the state, so the state only holds
+recent days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +43,7 @@ def _day_totals(df: DataFrame) -> DataFrame:
 def start_store_day(
     raw: DataFrame, out_dir: str, checkpoint_dir: str, delay_days: int = 3, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the stream over raw export rows; results go under ``out_dir``.
+    """Start the stream over raw export rows (with ``loaded_at``); results go under ``out_dir``.
 
     ``<out_dir>/closed`` holds emitted days, ``<out_dir>/late`` late rows with ``batch_id``,
     ``<out_dir>/open`` and ``<out_dir>/mark`` the versioned open totals and newest sale date.
@@ -47,25 +51,36 @@ def start_store_day(
     spark = raw.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = to_silver(batch).where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull())
-        rows = rows.persist()
+        rows = to_silver(batch, carry=("loaded_at",))
+        rows = rows.where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull()).persist()
         previous = read_version(spark, f"{out_dir}/mark", MARK_SCHEMA, before=batch_id).collect()
         prev_max = previous[0]["max_sale_date"] if previous else None
-        if prev_max is None:
-            late = F.lit(False)
-        else:
-            late = F.col("sale_date") < F.date_sub(F.lit(prev_max), delay_days)
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        loads = (
+            rows.groupBy("loaded_at")
+            .agg(F.max("sale_date").alias("_load_max"))
+            .withColumn("_seen", F.max("_load_max").over(earlier))
+        )
+        seen = F.col("_seen") if prev_max is None else F.greatest(F.col("_seen"), F.lit(prev_max))
+        marks = F.broadcast(loads.select("loaded_at", F.date_sub(seen, delay_days).alias("_watermark")))
+        marked = rows.join(marks, "loaded_at").withColumn(
+            "_late", F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
+        )
         write_part(
-            rows.where(late).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/late", "batch", batch_id
+            marked.where("_late").select(*SILVER_SCHEMA.names, F.lit(batch_id).cast("bigint").alias("batch_id")),
+            f"{out_dir}/late",
+            "batch",
+            batch_id,
         )
-        counted = rows.where(~late).groupBy("store_id", "sale_date").agg(
+        counted = marked.where(~F.col("_late")).groupBy("store_id", "sale_date").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("items_amount").alias("revenue")
         )
         open_days = _day_totals(
             read_version(spark, f"{out_dir}/open", DAY_SCHEMA, before=batch_id).unionByName(counted)
         ).persist()
         batch_max = rows.agg(F.max("sale_date")).collect()[0][0]
-        new_max = max(d for d in (prev_max, batch_max) if d is not None) if (prev_max or batch_max) else None
+        known = [d for d in (prev_max, batch_max) if d is not None]
+        new_max = max(known) if known else None
         if new_max is None:
             closes = F.lit(False)
         else:

@@ -161,11 +161,7 @@ def test_store_day_watermark(spark):
     folder = os.path.join(work, "loads")
     for i, rows in enumerate(batches):
         _write(folder, "load", i, pa.Table.from_pylist([dict(zip(BRONZE_SCHEMA.names, r)) for r in rows], RAW))
-    raw = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    out = os.path.join(work, "out")
-    _run(store_day.start_store_day(raw, out, os.path.join(work, "chk")))
-    got = {(r[0], r[1].day): (r[2], r[3]) for r in store_day.store_day_totals(spark, out).collect()}
-    assert got == {
+    expected = {
         (10, 10): (1, Decimal("1.00")),
         (10, 12): (1, Decimal("2.00")),
         (10, 9): (1, Decimal("8.00")),
@@ -173,8 +169,14 @@ def test_store_day_watermark(spark):
         (10, 17): (1, Decimal("64.00")),
         (10, 18): (1, None),
     }
-    late = sorted((r["order_id"], r["batch_id"]) for r in store_day.late_rows(spark, out).collect())
-    assert late == [(3, 1), (6, 2), (9, 3)]
+    for per_batch in (1, 3):
+        raw = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        out = os.path.join(work, f"out{per_batch}")
+        _run(store_day.start_store_day(raw, out, os.path.join(work, f"chk{per_batch}")))
+        got = {(r[0], r[1].day): (r[2], r[3]) for r in store_day.store_day_totals(spark, out).collect()}
+        assert got == expected
+        late = sorted(r["order_id"] for r in store_day.late_rows(spark, out).collect())
+        assert late == [3, 6, 9]
 
 
 def test_file_monitor_days(spark):
