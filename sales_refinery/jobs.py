@@ -459,13 +459,13 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly landed rows to the raw history and update only the gold groups they touch.
 
     The starting point is gold over the raw history, kept as a group state at the full
-    eight-key grain. The new rows are appended to the history as a new, immutable part; their
+    eight-key grain (gold is its labelled projection). The new rows are appended to the history as a new, immutable part; their
     group totals are merged into the state; the state and the gold built from it are then
     published together.
     """
     rules = load_rules(spark, tables_dir)
     bronze = load_bronze(spark, tables_dir)
-    I.publish_gold_state(spark, I.group_totals(bronze), rules, GROUP_STATE_LAYER, GOLD_LAYER)
+    catalog.publish(I.group_totals(bronze), GROUP_STATE_LAYER)
     columns = [f.name for f in BRONZE_SCHEMA.fields]
     catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
     part = catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)

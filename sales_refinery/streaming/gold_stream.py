@@ -17,7 +17,7 @@ from sales_refinery.plans.incremental import group_totals, merge_group_totals
 from sales_refinery.sources import catalog
 from sales_refinery.sources.landing import parse_landed
 from sales_refinery.streaming.landed import new_landed_lines, seed_loaded_files
-from sales_refinery.streaming.state import latest_version, read_version, write_part
+from sales_refinery.streaming.state import committed_parts, latest_version, read_version, write_part
 
 SEED = -1
 
@@ -67,5 +67,5 @@ def current_gold(spark: SparkSession, history: DataFrame, rules: dict[str, DataF
     """Gold as of the latest committed batch (or of the seed state if no batch ran)."""
     n = latest_version(spark, f"{out_dir}/gold")
     if n is not None:
-        return spark.read.parquet(f"{out_dir}/gold/v={n}")
+        return spark.read.parquet(committed_parts(spark, f"{out_dir}/gold", "v")[n])
     return label_groups(read_version(spark, f"{out_dir}/groups", _state_schema(spark, history)), rules)

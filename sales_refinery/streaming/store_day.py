@@ -62,7 +62,7 @@ def start_store_day(
             .withColumn("_seen", F.max("_load_max").over(earlier))
         )
         seen = F.col("_seen") if prev_max is None else F.greatest(F.col("_seen"), F.lit(prev_max))
-        marks = F.broadcast(loads.select("loaded_at", F.date_sub(seen, delay_days).alias("_watermark")))
+        marks = loads.select("loaded_at", F.date_sub(seen, delay_days).alias("_watermark"))
         marked = rows.join(marks, "loaded_at").withColumn(
             "_late", F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
         )

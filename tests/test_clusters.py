@@ -1,4 +1,7 @@
-"""Connected components of store ids and name spellings against a brute-force union-find."""
+"""Connected components of store ids and name spellings against a brute-force union-find.
+
+The store names in the hand-written case are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Rule lookups: match kinds, priorities, defaults, and that lookups never add rows."""
+"""Rule lookups: match kinds, priorities, defaults, and that lookups never add rows.
+
+Store names, aliases and ids below are made up for the test.
+"""
 
 from __future__ import annotations
 
