@@ -113,6 +113,36 @@ def with_region(
     return out.drop("_rule_store_id", "_rule_region")
 
 
+def recode_case(col: Column, rules: list[tuple[str, str, str]], default: Column | None = None) -> Column:
+    """CASE over ``(source, target, match)`` rules in priority order: the first match's target.
+
+    The inline form of ``with_alias`` for a small, fixed rule list (it becomes one expression,
+    no join). Unmatched values get ``default``, which is the value itself when not given.
+    """
+    expr = None
+    for source, target, match in rules:
+        if match == "normalized":
+            cond = normalize_name(col) == normalize_name(F.lit(source))
+        else:
+            cond = _PROBES[match](col) == F.lit(source)
+        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
+    fallback = col if default is None else default
+    return fallback if expr is None else expr.otherwise(fallback)
+
+
+def label_by_ids(col: Column, groups: list[tuple[str, list[int]]], default: str = UNKNOWN_REGION) -> Column:
+    """CASE over ``(label, ids)`` groups in order: the first group whose ids contain the value.
+
+    The inline form of ``with_region`` for a small, fixed id list; NULL and unknown ids get
+    ``default``.
+    """
+    expr = None
+    for label, ids in groups:
+        cond = col.isin(list(ids))
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
 def category_case(keywords: list[tuple[str, str]], col: Column, default: str = NO_CATEGORY) -> Column:
     """CASE over ``(keyword, category)`` pairs in priority order: first contained keyword wins."""
     expr = None

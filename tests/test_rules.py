@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sales_refinery.operators import rules as R
 from sales_refinery.schema import NO_CATEGORY, UNKNOWN_REGION
+from tests.helpers import tables_dir
 
 NBSP = "\u00a0"
 
@@ -104,3 +105,22 @@ def test_rule_conflicts(spark, alias_rules):
         ("region", "7", 2, "CE", "BA"),
         ("region", "7", 4, "SP", "BA"),
     ]
+
+
+def test_inline_forms_agree_with_lookups(spark):
+    folder = tables_dir("odd")
+    alias_rows = spark.read.parquet(f"{folder}/alias_rules.parquet").orderBy("priority").collect()
+    region_rows = spark.read.parquet(f"{folder}/region_rules.parquet").orderBy("priority").collect()
+    names = spark.read.parquet(f"{folder}/export_rows.parquet").select("store_name").distinct()
+    alias_rules = spark.read.parquet(f"{folder}/alias_rules.parquet")
+    inline = names.select("store_name", R.recode_case(F.col("store_name"), [(r.source, r.target, r.match) for r in alias_rows]).alias("a"))
+    joined = R.with_alias(names, alias_rules).withColumnRenamed("store_alias", "a")
+    assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+    groups = [(r.region, [r.store_id]) for r in region_rows]
+    ids = spark.range(-1, 3_000_000, 9973).select(F.col("id").alias("store_id")).unionByName(
+        spark.read.parquet(f"{folder}/region_rules.parquet").select("store_id")
+    ).distinct()
+    inline_r = ids.select("store_id", R.label_by_ids(F.col("store_id"), groups).alias("r"))
+    joined_r = R.with_region(ids, spark.read.parquet(f"{folder}/region_rules.parquet")).withColumnRenamed("region", "r")
+    assert sorted(map(tuple, inline_r.collect()), key=repr) == sorted(map(tuple, joined_r.collect()), key=repr)
