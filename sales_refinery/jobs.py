@@ -483,3 +483,15 @@ def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"DROP VIEW IF EXISTS {catalog.qualified_name(ORDERS_LAYER)}")
     I.upsert_orders(spark, ORDERS_LAYER, bronze)
     return I.upsert_orders(spark, ORDERS_LAYER, bronze).select(*SILVER_COLUMNS, "source_file")
+
+
+def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that did not fit their file's header, grouped per file and field count."""
+    lines = load(spark, tables_dir, "landing_lines")
+    _, quarantine = L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
+    return L.quarantine_report(quarantine)
+
+
+def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per store alias and weekday."""
+    return P.weekday_revenue_profile(gold_of(spark, tables_dir))

@@ -293,3 +293,19 @@ def store_activity_span(silver: DataFrame) -> DataFrame:
         _total("revenue").alias("revenue"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("gap_days"),
     )
+
+
+def weekday_revenue_profile(gold: DataFrame) -> DataFrame:
+    """Orders, revenue and mean order revenue (a double, NULL orders skipped) per store alias and
+    ISO weekday (1 = Monday)."""
+    per_order = (
+        gold.where(F.col("sale_date").isNotNull())
+        .withColumn("weekday", ((F.dayofweek("sale_date") + 5) % 7 + 1).cast("int"))
+        .groupBy("store_alias", "weekday", *ORDER_KEY)
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    return per_order.groupBy("store_alias", "weekday").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _total("revenue").alias("revenue"),
+        (F.sum("revenue").cast("double") / F.count("revenue")).alias("avg_order_revenue"),
+    )

@@ -583,3 +583,13 @@ FROM kept k JOIN batches b USING (loaded_at)
 WHERE b.seen IS NULL OR k.sale_date >= b.seen - 3
 GROUP BY ALL
 """
+
+WEEKDAY_REVENUE_PROFILE = f"""
+WITH {GOLD_ROWS},
+o AS (SELECT store_alias, CAST(isodow(sale_date) AS INTEGER) AS weekday, store_id, sale_date, order_id,
+             sum(revenue) AS revenue
+      FROM gold WHERE sale_date IS NOT NULL GROUP BY ALL)
+SELECT store_alias, weekday, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_revenue
+FROM o GROUP BY ALL
+"""

@@ -148,3 +148,26 @@ def test_manifest_statuses(spark):
         "c.csv": (1, None, 0, "undeclared"),
         "d.csv": (1, 9, None, "missing"),
     }
+
+
+def test_quarantine_report_counts_misfit_lines(spark):
+    folder = tables_dir("sf0.01")
+    lines = pq.read_table(f"{folder}/landing_lines.parquet").to_pylist()
+    arrivals = sorted(pq.read_table(f"{folder}/landing_files.parquet").to_pylist(), key=lambda a: (a["arrived_at"], a["arrival_id"]))
+    fmt = {a["source_file"]: (a["delimiter"], a["encoding"]) for a in arrivals}
+    by_file = collections.defaultdict(list)
+    for line in lines:
+        by_file[line["source_file"]].append(line)
+    expected = collections.defaultdict(list)
+    for name, file_lines in by_file.items():
+        delim, enc = fmt[name]
+        file_lines.sort(key=lambda x: x["line_no"])
+        width = len(tokenize(file_lines[0]["raw_line"].decode("latin-1" if enc == "iso-8859-1" else "utf-8"), delim))
+        for line in file_lines[1:]:
+            if line["raw_line"]:
+                n = len(tokenize(line["raw_line"].decode("latin-1" if enc == "iso-8859-1" else "utf-8"), delim))
+                if n != width:
+                    expected[(name, n, width)].append(line["line_no"])
+    got = {(r["source_file"], r["fields"], r["expected_fields"]): (r["lines"], r["first_line"])
+           for r in jobs.landing_quarantine_report(spark, folder).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in expected.items()}
