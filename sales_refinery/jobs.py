@@ -32,12 +32,12 @@ from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
+from sales_refinery.session import layer_root, run_id
 from sales_refinery.sources.tables import load, load_bronze, load_rules
 
 BRONZE_LAYER = "sales_bronze"
 SILVER_LAYER = "sales_silver"
 GOLD_LAYER = "sales_gold"
-GROUP_STATE_LAYER = "sales_gold_groups"
 ORDERS_LAYER = "sales_silver_orders"
 HISTORY_LAYER = "sales_history"
 
@@ -459,19 +459,18 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly landed rows to the raw history and update only the gold groups they touch.
 
     The starting point is gold over the raw history, kept as a group state at the full
-    eight-key grain (gold is its labelled projection). The new rows are appended to the history as a new, immutable part; their
-    group totals are merged into the state; the state and the gold built from it are then
-    published together.
+    eight-key grain and partitioned by sale month. The new rows are appended to the history as
+    a new, immutable part; their group totals are merged into the months they touch, those
+    months are relabelled, and the gold layer is pointed at the new version.
     """
     rules = load_rules(spark, tables_dir)
-    bronze = load_bronze(spark, tables_dir)
-    catalog.publish(I.group_totals(bronze), GROUP_STATE_LAYER)
+    state = I.GoldState(spark, f"{layer_root(spark)}/gold_state/{run_id()}", rules)
+    state.seed(load_bronze(spark, tables_dir), version=0)
     columns = [f.name for f in BRONZE_SCHEMA.fields]
     catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
     part = catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)
-    appended = spark.read.parquet(part)
-    state = I.merge_group_totals(catalog.read_layer(spark, GROUP_STATE_LAYER), I.group_totals(appended))
-    return I.publish_gold_state(spark, state, rules, GROUP_STATE_LAYER, GOLD_LAYER)
+    gold = state.apply(spark.read.parquet(part), version=1)
+    return state.publish(gold, GOLD_LAYER)
 
 
 def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

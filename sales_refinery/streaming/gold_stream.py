@@ -1,31 +1,25 @@
 """Keep gold current as landed files stream in.
 
 The gold group state (one row per order group at the eight-key grain, see
-``plans.incremental``) is versioned per batch: batch N reads the latest version below N,
-merges the group totals of its new rows, and writes version N and the gold built from it.
-A replayed batch rebuilds the same version from the same inputs.
+``plans.incremental``) is versioned per batch and partitioned by sale month: batch N merges
+the group totals of its new rows into the latest version below N, rewriting only the months
+those rows touch, and records version N. A replayed batch rebuilds version N from the same
+inputs and supersedes the earlier attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sales_refinery.plans.gold import label_groups
-from sales_refinery.plans.incremental import group_totals, merge_group_totals
-from sales_refinery.sources import catalog
+from sales_refinery.plans.incremental import GoldState
 from sales_refinery.sources.landing import parse_landed
 from sales_refinery.streaming.landed import new_landed_lines, seed_loaded_files
-from sales_refinery.streaming.state import committed_parts, latest_version, read_version, write_part
+from sales_refinery.streaming.state import write_part
 
 SEED = -1
 
 
-def _state_schema(spark: SparkSession, history: DataFrame) -> T.StructType:
-    return group_totals(history.limit(0)).schema
-
-
 def start_gold_upsert(
     landed: DataFrame,
     landing_files: DataFrame,
@@ -42,30 +36,25 @@ def start_gold_upsert(
     ``gold_layer``, each batch also repoints that catalog layer to its gold version.
     """
     spark = landed.sparkSession
+    state = GoldState(spark, out_dir, rules)
     seed_loaded_files(history, out_dir)
-    if latest_version(spark, f"{out_dir}/groups") is None:
-        write_part(group_totals(history), f"{out_dir}/groups", "v", SEED)
-    schema = _state_schema(spark, history)
+    if state.groups.latest() is None:
+        state.seed(history, SEED)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = new_landed_lines(batch, out_dir, batch_id).persist()
         rows, _ = parse_landed(lines, landing_files)
-        stored = read_version(spark, f"{out_dir}/groups", schema, before=batch_id)
-        state_path = write_part(merge_group_totals(stored, group_totals(rows)), f"{out_dir}/groups", "v", batch_id)
-        gold_path = write_part(label_groups(spark.read.parquet(state_path), rules), f"{out_dir}/gold", "v", batch_id)
+        gold = state.apply(rows, batch_id)
         write_part(lines.select("source_file").distinct(), f"{out_dir}/loaded_files", "batch", batch_id)
         lines.unpersist()
         if gold_layer:
-            catalog.point_layer(spark, gold_layer, gold_path)
+            state.publish(gold, gold_layer)
 
     writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_gold(spark: SparkSession, history: DataFrame, rules: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Gold as of the latest committed batch (or of the seed state if no batch ran)."""
-    n = latest_version(spark, f"{out_dir}/gold")
-    if n is not None:
-        return spark.read.parquet(committed_parts(spark, f"{out_dir}/gold", "v")[n])
-    return label_groups(read_version(spark, f"{out_dir}/groups", _state_schema(spark, history)), rules)
+def current_gold(spark: SparkSession, rules: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Gold as of the latest committed batch (or of the seed if no batch ran)."""
+    return GoldState(spark, out_dir, rules).current_gold()

@@ -137,7 +137,7 @@ def test_gold_upsert_equals_rebuild(spark):
     new = _expected_rows(spark, sorted(FILES)).withColumn("loaded_at", F.lit(T0))
     full = history.unionByName(new.select(*history.columns))
     assert_same_rows(
-        gold_stream.current_gold(spark, history, rules, out).collect(), to_gold(to_silver(full), rules).collect()
+        gold_stream.current_gold(spark, rules, out).collect(), to_gold(to_silver(full), rules).collect()
     )
 
 
