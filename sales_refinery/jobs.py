@@ -494,3 +494,8 @@ def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per store alias and weekday."""
     return P.weekday_revenue_profile(gold_of(spark, tables_dir))
+
+
+def order_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restated orders: first and latest file totals and the change between them."""
+    return H.order_restatements(_dedup_silver(spark, tables_dir))

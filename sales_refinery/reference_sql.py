@@ -593,3 +593,17 @@ SELECT store_alias, weekday, count(*) AS orders, CAST(sum(revenue) AS DECIMAL(38
        CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_order_revenue
 FROM o GROUP BY ALL
 """
+
+ORDER_RESTATEMENTS = f"""
+WITH {_DEDUP_SILVER},
+f AS (SELECT order_id, store_id, source_file, min(loaded_at) AS loaded_at, sum(items_amount) AS total
+      FROM silver WHERE order_id IS NOT NULL GROUP BY ALL),
+o AS (SELECT order_id, store_id, count(*) AS files,
+             min({{'l': loaded_at, 's': source_file, 't': total}}) AS first,
+             max({{'l': loaded_at, 's': source_file, 't': total}}) AS last
+      FROM f GROUP BY order_id, store_id)
+SELECT order_id, store_id, files, first.s AS first_file, CAST(first.t AS DECIMAL(20,2)) AS first_total,
+       last.s AS last_file, CAST(last.t AS DECIMAL(20,2)) AS last_total,
+       CAST(last.t - first.t AS DECIMAL(21,2)) AS change
+FROM o WHERE files > 1
+"""
