@@ -40,6 +40,7 @@ SILVER_LAYER = "sales_silver"
 GOLD_LAYER = "sales_gold"
 ORDERS_LAYER = "sales_silver_orders"
 HISTORY_LAYER = "sales_history"
+RELEASE = "sales_release"
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,12 +70,13 @@ def layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh: save silver, build gold from the saved silver, then publish both.
 
     Both folders are written before either view moves, so a failure at any step leaves the
-    previous silver and gold published together.
+    previous silver and gold published together; the release view names both folders of
+    this run in one swap (``catalog.read_release``).
     """
     silver_path = catalog.write_version(silver_of(spark, tables_dir), SILVER_LAYER)
     saved_silver = spark.read.parquet(silver_path)
     gold_path = catalog.write_version(to_gold(saved_silver, load_rules(spark, tables_dir)), GOLD_LAYER)
-    catalog.publish_layers(spark, {SILVER_LAYER: silver_path, GOLD_LAYER: gold_path})
+    catalog.publish_layers(spark, {SILVER_LAYER: silver_path, GOLD_LAYER: gold_path}, release=RELEASE)
     return catalog.read_layer(spark, GOLD_LAYER)
 
 

@@ -57,11 +57,31 @@ def publish(df: DataFrame, name: str, root: str | None = None, database: str = D
 
 
 def publish_layers(
-    spark: SparkSession, paths: dict[str, str], database: str = DATABASE
+    spark: SparkSession, paths: dict[str, str], database: str = DATABASE, release: str | None = None
 ) -> None:
-    """Repoint several layers to folders already written, back to back, once all writes succeeded."""
+    """Repoint several layers to folders already written, once all writes succeeded.
+
+    The layer views move one after the other. With ``release``, a view of that name is then
+    replaced, in one statement, by the (layer, path) pairs of this publication: readers that
+    go through ``read_release`` always get layers from the same run.
+    """
     for name, path in paths.items():
         point_layer(spark, name, path, database)
+    if release:
+        pairs = " UNION ALL ".join(
+            f"SELECT '{_sql_text(name)}' AS layer, '{_sql_text(path)}' AS path" for name, path in paths.items()
+        )
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(release, CATALOG, database)} AS {pairs}")
+
+
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def read_release(spark: SparkSession, release: str, database: str = DATABASE) -> dict[str, DataFrame]:
+    """The layers of one publication, each read from the folder that publication wrote."""
+    rows = spark.table(qualified_name(release, CATALOG, database)).collect()
+    return {r["layer"]: spark.read.parquet(r["path"]) for r in rows}
 
 
 def register_external(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sales_refinery import jobs
 from sales_refinery.operators.quality import split_rejects
 from sales_refinery.plans.quarantine import publish_with_quarantine
 from sales_refinery.sources import catalog
@@ -50,3 +51,15 @@ def test_clean_and_quarantine_in_one_pass(spark):
     assert_same_rows(rejected.collect(), expected_rejected.collect())
     assert_same_rows(catalog.read_layer(spark, "t_clean").collect(), good.collect())
     assert good.count() + rejected.count() == bronze.count()
+
+
+def test_refresh_release_names_one_run(spark):
+    folder = tables_dir("sf0.001")
+    jobs.layers_refresh(spark, folder)
+    first = catalog.read_release(spark, jobs.RELEASE)
+    jobs.layers_refresh(spark, folder)
+    second = catalog.read_release(spark, jobs.RELEASE)
+    assert set(first) == set(second) == {jobs.SILVER_LAYER, jobs.GOLD_LAYER}
+    assert_same_rows(second[jobs.GOLD_LAYER].collect(), catalog.read_layer(spark, jobs.GOLD_LAYER).collect())
+    assert_same_rows(second[jobs.SILVER_LAYER].collect(), catalog.read_layer(spark, jobs.SILVER_LAYER).collect())
+    assert first[jobs.GOLD_LAYER].inputFiles() != second[jobs.GOLD_LAYER].inputFiles()
