@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from sales_refinery.plans.gold import to_gold
 from sales_refinery.plans.silver import to_silver
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_COLUMNS
@@ -97,3 +99,15 @@ def test_gold_same_after_repartition(spark):
     a = sorted(map(tuple, to_gold(to_silver(bronze), _rules(spark)).collect()), key=repr)
     b = sorted(map(tuple, to_gold(to_silver(bronze.repartition(7)), _rules(spark)).collect()), key=repr)
     assert a == b
+
+
+def test_strict_mode_stops_on_bad_values(spark):
+    bronze = spark.createDataFrame(ROWS, BRONZE_SCHEMA)
+    bad = bronze.where("order_no = '11'")
+    with pytest.raises(Exception, match="cannot parse items_value"):
+        to_silver(bad, mode="strict").collect()
+    fractional = bronze.where("date_serial = '45351.75'")
+    with pytest.raises(Exception, match="cannot parse date_serial"):
+        to_silver(fractional, mode="strict").collect()
+    clean = bronze.where("order_no in ('1', '2', '3') and date_serial = '45292'")
+    assert to_silver(clean, mode="strict").collect() == to_silver(clean).collect()
