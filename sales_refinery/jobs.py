@@ -433,7 +433,7 @@ def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _new_landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = L.new_files(load(spark, tables_dir, "landing_lines"), load_bronze(spark, tables_dir))
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), load_bronze(spark, tables_dir))
     return L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
 
 
@@ -488,7 +488,7 @@ def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that did not fit their file's header, grouped per file and field count."""
-    lines = load(spark, tables_dir, "landing_lines")
+    lines = L.distinct_lines(load(spark, tables_dir, "landing_lines"))
     _, quarantine = L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
     return L.quarantine_report(quarantine)
 

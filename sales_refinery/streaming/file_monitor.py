@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.operators.reports import utc_date
-from sales_refinery.sources.landing import decoded_lines, header_positions
+from sales_refinery.sources.landing import decoded_lines, distinct_lines, header_positions
 from sales_refinery.streaming.state import read_parts, read_version, write_part
 
 ARRIVALS_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ def arrival_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int
 
 def line_stats(landing_lines: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Per landed file: non-empty data lines and those whose field count differs from the header's."""
-    lines = decoded_lines(landing_lines, landing_files)
+    lines = decoded_lines(distinct_lines(landing_lines), landing_files)
     headers = header_positions(lines).select("source_file", "header_fields")
     data = lines.where((F.col("line_no") > 1) & (F.length("raw_line") > 0)).join(headers, "source_file", "left")
     bad = F.col("header_fields").isNull() | (F.size("fields") != F.col("header_fields"))

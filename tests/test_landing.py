@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from sales_refinery import jobs
 from sales_refinery.schema import EXPORT_COLUMNS, EXPORT_HEADERS
-from sales_refinery.sources.landing import manifest_check, parse_landed
+from sales_refinery.sources.landing import distinct_lines, manifest_check, new_files, parse_landed
 from tests.helpers import tables_dir
 
 HEADER = ";".join(EXPORT_HEADERS)
@@ -171,3 +171,18 @@ def test_quarantine_report_counts_misfit_lines(spark):
     got = {(r["source_file"], r["fields"], r["expected_fields"]): (r["lines"], r["first_line"])
            for r in jobs.landing_quarantine_report(spark, folder).collect()}
     assert got == {k: (len(v), min(v)) for k, v in expected.items()}
+
+
+def test_copied_lines_count_once(spark):
+    files = {"a.csv": [HEADER.encode(), _line_bytes(1), _line_bytes(2)]}
+    lines = _lines(spark, files)
+    copied = lines.unionByName(lines.where("line_no = 2"))
+    history = spark.createDataFrame([("b.csv", 2)], "source_file string, line_no int")
+    rows, _ = parse_landed(new_files(distinct_lines(copied), history), _log(spark, {"a.csv": (";", "utf-8")}))
+    assert sorted(r["line_no"] for r in rows.collect()) == [2, 3]
+    log = spark.createDataFrame([(1, "a.csv", T0, 2)], "arrival_id bigint, source_file string, arrived_at timestamp, declared_rows bigint")
+    assert manifest_check(log, copied, history).collect()[0]["found_rows"] == 2
+
+
+def _line_bytes(order):
+    return f"{order};Lumar;10;45292;1,00;2,00;0,00;0,00;Pix;;Own;App".encode()
