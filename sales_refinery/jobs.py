@@ -480,11 +480,11 @@ def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The second application must change nothing: each order keeps the rows of its latest file.
     """
+    table = I.OrderTable(spark, f"{layer_root(spark)}/silver_orders/{run_id()}")
     bronze = load_bronze(spark, tables_dir)
-    spark.sql(f"DROP VIEW IF EXISTS {catalog.qualified_name(ORDERS_LAYER)}")
-    I.upsert_orders(spark, ORDERS_LAYER, bronze)
-    return I.upsert_orders(spark, ORDERS_LAYER, bronze).select(*SILVER_COLUMNS, "source_file")
-
+    table.upsert(bronze)
+    manifest = table.upsert(bronze)
+    return table.publish(manifest, ORDERS_LAYER).select(*SILVER_COLUMNS, "source_file")
 
 def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that did not fit their file's header, grouped per file and field count."""
