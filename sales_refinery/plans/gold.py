@@ -15,9 +15,17 @@ from sales_refinery.operators.rules import with_alias, with_category, with_regio
 from sales_refinery.schema import BRAND, GOLD_COLUMNS
 
 
+def keep_containing(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Rows whose ``column`` contains ``text`` as a case-sensitive substring; NULLs drop out.
+
+    A plain ``contains`` reaches the Parquet scan as a pushed ``StringContains`` filter.
+    """
+    return df.where(F.col(column).contains(text))
+
+
 def brand_filter(silver: DataFrame, brand: str = BRAND) -> DataFrame:
     """Rows whose store name contains ``brand`` with exactly that case; NULL names drop out."""
-    return silver.where(F.col("store_name").contains(brand))
+    return keep_containing(silver, "store_name", brand)
 
 
 def label_groups(totals: DataFrame, rules: dict[str, DataFrame]) -> DataFrame:

@@ -104,9 +104,9 @@ def read_qualified(
     return spark.table(qualified_name(name, catalog, database))
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of a layer, for inspection; which rows is unspecified."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows of a layer for inspection: any ``n`` rows, or the first ``n`` by ``order_by``."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
 _PARQUET_PATH = re.compile(r"parquet\.`((?:[^`]|``)*)`")

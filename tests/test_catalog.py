@@ -42,6 +42,9 @@ def test_preview_returns_actual_rows(spark):
     df = spark.range(100).withColumn("x", F.col("id") % 7)
     rows = catalog.preview(df, 10).collect()
     assert len(rows) == 10 and all(r["x"] == r["id"] % 7 for r in rows)
+    ordered = catalog.preview(df, 3, order_by=["x", "id"]).collect()
+    assert [(r["x"], r["id"]) for r in ordered] == [(0, 0), (0, 7), (0, 14)]
+    assert len(catalog.preview(spark.range(4), 10).collect()) == 4
 
 
 def test_clean_and_quarantine_in_one_pass(spark):
