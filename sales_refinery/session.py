@@ -32,10 +32,14 @@ def bounded_broadcast(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as the cluster names it in ``spark.checkpoint.dir``."""
+    """Shared folder for checkpoints, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Only where the session names none, a ``_checkpoints`` folder under the layer root (the
+    warehouse, shared storage on a cluster) is used and set as the checkpoint directory.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{layer_root(spark)}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
