@@ -501,3 +501,14 @@ def weekday_revenue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restated orders: first and latest file totals and the change between them."""
     return H.order_restatements(_dedup_silver(spark, tables_dir))
+
+
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append newly landed rows to the raw history, then compact its parts into one folder.
+
+    Returns the compacted history: the raw history's rows plus the new ones, unchanged.
+    """
+    columns = [f.name for f in BRONZE_SCHEMA.fields]
+    catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
+    catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)
+    return catalog.compact_layer(spark, HISTORY_LAYER)

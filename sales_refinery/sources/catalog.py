@@ -140,3 +140,15 @@ def append_layer(df: DataFrame, name: str, root: str | None = None, database: st
     path = write_version(df, name, root)
     point_layer_union(spark, name, layer_paths(spark, name, database) + [path], df.columns, database)
     return path
+
+
+def compact_layer(spark: SparkSession, name: str, root: str | None = None, database: str = DATABASE) -> DataFrame:
+    """Rewrite an append-only layer's parts into one new folder and point the layer at it.
+
+    Rows are unchanged; adaptive execution sizes the new files (``rebalance``). The old parts
+    stay in place for readers that still hold them. Returns the layer as read back.
+    """
+    layer = read_layer(spark, name, database)
+    path = write_version(layer.hint("rebalance"), name, root)
+    point_layer_union(spark, name, [path], layer.columns, database)
+    return read_layer(spark, name, database)

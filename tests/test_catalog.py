@@ -66,3 +66,13 @@ def test_refresh_release_names_one_run(spark):
     assert_same_rows(second[jobs.GOLD_LAYER].collect(), catalog.read_layer(spark, jobs.GOLD_LAYER).collect())
     assert_same_rows(second[jobs.SILVER_LAYER].collect(), catalog.read_layer(spark, jobs.SILVER_LAYER).collect())
     assert first[jobs.GOLD_LAYER].inputFiles() != second[jobs.GOLD_LAYER].inputFiles()
+
+
+def test_compaction_keeps_rows(spark):
+    folder = tables_dir("sf0.001")
+    compacted = jobs.history_compaction(spark, folder)
+    assert len(catalog.layer_paths(spark, jobs.HISTORY_LAYER)) == 1
+    new = jobs.landed_rows(spark, folder)
+    bronze = load_bronze(spark, folder)
+    expected = bronze.unionByName(new.select(*bronze.columns)).drop("loaded_at")
+    assert_same_rows(compacted.drop("loaded_at").collect(), expected.collect())
