@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from sales_refinery.schema import SERIAL_EPOCH
 
-# Integer text with an optional sign and an optional point fraction ("12", "-7", "12.0").
-_LENIENT_INTEGER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Integer text with an optional sign and nothing else.
-_STRICT_INTEGER = r"^[+-]?[0-9]+$"
+# Integer text with an optional sign and an optional point fraction ("12", "-7", "12.0");
+# group 1 is the integer part.
+_LENIENT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+# Integer text with an optional sign and nothing else; group 1 is all of it.
+_STRICT_INTEGER = r"^([+-]?[0-9]+)$"
 # A decimal number with an optional sign and exponent, as written after the comma swap.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Digits with points as thousands separators, in groups of three ("1.234", "12.345.678").
@@ -33,10 +34,12 @@ def _col(c: Column | str) -> Column:
 
 
 def _integer_part(text: Column, pattern: str, type_name: str) -> Column:
-    """Integer part of ``text`` (spaces stripped) if it matches ``pattern``, else NULL."""
-    t = F.trim(text)
-    digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(pattern), digits.try_cast(type_name))
+    """Integer part of ``text`` (spaces stripped) if it matches ``pattern``, else NULL.
+
+    One anchored extraction both checks the whole text and captures the integer part; a
+    text that does not match yields '' and ``try_cast`` turns that (and any overflow) into NULL.
+    """
+    return F.regexp_extract(F.trim(text), pattern, 1).try_cast(type_name)
 
 
 def parse_id(c: Column | str) -> Column:
