@@ -111,3 +111,67 @@ def test_strict_mode_stops_on_bad_values(spark):
         to_silver(fractional, mode="strict").collect()
     clean = bronze.where("order_no in ('1', '2', '3') and date_serial = '45292'")
     assert to_silver(clean, mode="strict").collect() == to_silver(clean).collect()
+
+
+@pytest.fixture(scope="module")
+def gold_rows(spark):
+    bronze = spark.createDataFrame(ROWS, BRONZE_SCHEMA)
+    return [r.asDict() for r in to_gold(to_silver(bronze), _rules(spark)).collect()]
+
+
+def _orders(rows, order_id):
+    return [r for r in rows if r["order_id"] == order_id]
+
+
+def test_repeated_rows_are_summed(gold_rows):
+    first = [r for r in _orders(gold_rows, 1) if r["sale_date"] == DAY]
+    assert [(r["revenue"], r["discount"]) for r in first] == [(D("24.80"), D("2.00"))]
+
+
+def test_all_null_discount_gives_null_net(gold_rows):
+    (row,) = _orders(gold_rows, 2)
+    assert row["discount"] is None and row["net_revenue"] is None and row["revenue"] == D("20.00")
+
+
+def test_leading_zeros_merge_ids_and_amounts_round_half_up(gold_rows):
+    (row,) = _orders(gold_rows, 3)
+    assert row["revenue"] == D("10.35") and row["discount"] == D("0.35")
+
+
+def test_untrimmed_labels_stay_separate_groups(gold_rows):
+    assert len(_orders(gold_rows, 4)) == 2
+
+
+def test_two_spellings_with_one_alias_stay_two_rows(gold_rows):
+    rows = _orders(gold_rows, 7)
+    assert len(rows) == 2 and {r["store_alias"] for r in rows} == {"Nova - Dessert - 44"}
+
+
+def test_folded_rule_and_negative_net(gold_rows):
+    (row,) = _orders(gold_rows, 5)
+    assert row["store_alias"] == "Nova - Snacks - 42" and row["net_revenue"] == D("-1.00")
+
+
+def test_brand_filter_runs_before_folding(gold_rows):
+    assert _orders(gold_rows, 9) == [] and _orders(gold_rows, 10) == []
+
+
+def test_unmapped_name_keeps_its_value_and_defaults(gold_rows):
+    (row,) = _orders(gold_rows, 8)
+    assert row["store_alias"] == "Lumar Kiosk - Unit 45" and row["category"] == "Não Categoria"
+    assert row["region"] == "Estado não identificado" and row["cancel_reason"] == "Late"
+
+
+def test_malformed_amount_is_null_not_zero(gold_rows):
+    (row,) = _orders(gold_rows, 11)
+    assert row["revenue"] is None and row["net_revenue"] is None
+
+
+def test_fractional_serial_is_truncated(gold_rows):
+    later = [r for r in _orders(gold_rows, 1) if r["sale_date"] != DAY]
+    assert [r["sale_date"] for r in later] == [dt.date(2024, 2, 29)]
+
+
+def test_lowest_priority_rule_wins(gold_rows):
+    assert {r["store_alias"] for r in _orders(gold_rows, 1)} == {"Nova - Dessert - 0"}
+    assert {r["region"] for r in _orders(gold_rows, 2)} == {"R1"}
