@@ -92,5 +92,6 @@ def test_ids_match_reference(spark, values):
 @SETTINGS
 @given(st.lists(st.one_of(TEXT.filter(lambda s: len(s) < 8), st.from_regex(r" ?-?[0-9]{1,5}([.,][0-9]{1,4})? ?", fullmatch=True)), min_size=50, max_size=200))
 def test_serials_match_reference(spark, values):
-    values = [v for v in values if serial_reference(v) is None or abs(id_reference(v, 32)) < 2_000_000]
+    # Python dates end at year 9999, so keep serials whose dates it can represent.
+    values = [v for v in values if id_reference(v, 32) is None or abs(id_reference(v, 32)) < 2_000_000]
     assert _spark_values(spark, values, serial_to_date) == [serial_reference(v) for v in values]
