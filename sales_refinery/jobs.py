@@ -27,7 +27,7 @@ from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans.gold import brand_filter, to_gold
-from sales_refinery.plans.quarantine import publish_with_quarantine
+from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.session import layer_root, run_id
@@ -438,10 +438,10 @@ def _new_landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse files landed since the last load into raw rows; publish the misfit lines."""
-    rows, quarantine = _new_landed(spark, tables_dir)
-    catalog.publish(quarantine, "sales_landing_quarantine")
-    return rows
+    """Parse files landed since the last load into raw rows, in one pass that also publishes
+    the misfit lines; return the rows as published."""
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), load_bronze(spark, tables_dir))
+    return publish_landed(lines, load(spark, tables_dir, "landing_files"), "sales_landed_rows", "sales_landing_quarantine")
 
 
 def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
