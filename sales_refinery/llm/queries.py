@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import byte_bpe
+from . import byte_bpe, exact_topk, language_id, neighbours, simhash
 from . import token_counts as tokens
 
 
@@ -30,3 +31,27 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document, digested, with a digest of what they decode to."""
     docs = read_table(spark, tables_dir, "documents")
     return byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    net = language_id.fit_languages(docs.where(~held_out))
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify(texts, net).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash of every document and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def exact_top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest quantised inner products of every 50th vector with all others."""
+    return exact_topk.top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest neighbours found for every 20th vector."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
