@@ -62,7 +62,7 @@ def _simhash(text: str, size: int, digest) -> int:
     counts = np.zeros(BITS, dtype=np.int64)
     for start in range(0, len(hashes), 65_536):
         part = hashes[start : start + 65_536].view(np.uint8).reshape(-1, 8)
-        counts += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0)
+        counts += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
