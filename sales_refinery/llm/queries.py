@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_topk, language_id, neighbours, simhash
+from . import byte_bpe, exact_topk, language_id, mixing, neighbours, secret_scan, simhash
 from . import token_counts as tokens
 
 
@@ -55,3 +55,13 @@ def exact_top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest neighbours found for every 20th vector."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from every document."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials and random-looking strings in every document, as spans."""
+    return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
