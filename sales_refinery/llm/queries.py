@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_topk, language_id, mixing, neighbours, secret_scan, simhash
+from . import byte_bpe, exact_topk, language_id, mixing, neighbours, secret_scan, simhash, substring_dedup
 from . import token_counts as tokens
 
 
@@ -65,3 +65,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and random-looking strings in every document, as spans."""
     return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of those kept."""
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
