@@ -25,8 +25,9 @@ STRIDE = WINDOW - max(WIDTHS) + 1
 
 FILTERS = 16  # of each width
 
-# Labelled documents of each language that training samples, each with one window of its text.
-SAMPLE_PER_LANGUAGE = 1_200
+# Labelled documents of each language that training samples, each with one window of its text. Up to a
+# thousand, Spark ranks them before the shuffle, so a language that fills the corpus overloads no task.
+SAMPLE_PER_LANGUAGE = 1_000
 
 # Windows scored at once; bounds the memory that one very long text takes.
 CHUNK = 64

@@ -11,6 +11,8 @@ There are as many groups and buckets as shuffle partitions, the setting that siz
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,9 @@ ALONE, FIRST, LATER = 0, 1, 2
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Bytes of text whose 64-bit values are held at a time.
+SLICE = 1 << 20
+
 
 def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -128,6 +133,40 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+@lru_cache(maxsize=1)
+def byte_values() -> np.ndarray:
+    return np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
+
+
+@lru_cache(maxsize=2)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    base = 0xA0761D6478BD642F
+    out = []
+    for b in (base, pow(base, -1, 1 << 64)):
+        factors = np.full(length, b, dtype=np.uint64)
+        factors[0] = 1
+        out.append(np.multiply.accumulate(factors))
+    return out[0], out[1]
+
+
+def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``content``; starts and ends both ascend, and spans may overlap.
+
+    A span's hash is a difference of two prefix sums, moved back to the power it would start with.
+    """
+    hashes, at = np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE, side="right")))
+        begin, end = starts[at], ends[to - 1]
+        powers, inverse = _powers(max(SLICE, int(end - begin)))
+        values = byte_values()[content[begin:end]] * powers[: end - begin]
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
+        hashes[at:to] = (sums[ends[at:to] - begin] - sums[starts[at:to] - begin]) * inverse[starts[at:to] - begin]
+        at = to
+    return scramble(hashes)
+
+
 def text_bytes(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes end to end, and where each text starts (with the end of the last)."""
     text = group["text"].combine_chunks()
@@ -148,9 +187,7 @@ def texts_of(content: np.ndarray, keep: np.ndarray, offsets: np.ndarray, kind: p
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(kept), pa.py_buffer(content[keep])])
 
 
-def cover(starts: np.ndarray, length: int, total: int) -> np.ndarray:
-    """Which of ``total`` positions lie in a run of ``length`` from one of ``starts``."""
-    change = np.zeros(total + 1, dtype=np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + length, total), -1)
-    return np.cumsum(change[:-1]) > 0
+def cover(starts: np.ndarray, ends: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in a span."""
+    change = np.bincount(starts, minlength=total + 1) - np.bincount(ends, minlength=total + 1)
+    return np.cumsum(change[:total]) > 0

@@ -9,8 +9,6 @@ anchor that occurs elsewhere are then hashed in full and compared.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +22,7 @@ from .shared_keys import (
     cover,
     document_ids,
     group_documents,
+    hash_spans,
     in_order,
     partitions,
     rolling,
@@ -37,29 +36,9 @@ LENGTH = 20
 # Differences of these numbers give every remainder modulo 13.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 
-# Bytes hashed at a time.
-SLICE = 1 << 20
-
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    return np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
-
-
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2^64."""
-    base = 0xA0761D6478BD642F
-    out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        factors = np.full(length, b, dtype=np.uint64)
-        factors[0] = 1
-        out.append(np.multiply.accumulate(factors))
-    return out[0], out[1]
-
-
 class Words:
     """Words of a group's texts: where they start and end, their hashes and their documents."""
 
@@ -76,20 +55,7 @@ class Words:
         self.doc = np.repeat(np.arange(len(counts)), counts)
         self.place = np.arange(len(self.starts)) - np.repeat(self.first[:-1], counts)
         self.left = np.repeat(self.first[1:], counts) - np.arange(len(self.starts))
-        self.hashes = self._hashes()
-
-    def _hashes(self) -> np.ndarray:
-        hashes, at = np.empty(len(self.starts), dtype=np.uint64), 0
-        while at < len(self.starts):
-            to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + SLICE, side="right")))
-            begin, end = self.starts[at], self.ends[to - 1]
-            powers, inverse = _powers(SLICE if end - begin <= SLICE else int(end - begin))
-            values = _byte_values()[self.content[begin:end]] * powers[: end - begin]
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
-            starts, ends = self.starts[at:to] - begin, self.ends[at:to] - begin
-            hashes[at:to] = (sums[ends] - sums[starts]) * inverse[starts]
-            at = to
-        return scramble(hashes)
+        self.hashes = hash_spans(self.content, self.starts, self.ends)
 
     def passages(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First words of all runs of ``length`` words within one document, and the runs' hashes."""
@@ -149,7 +115,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         at, hashes = candidates(words, length, answers, buckets)
         keys = Keys(hashes, buckets)
         again = keys.first[keys.inverse] != np.arange(len(at))
-        gone = cover(at[again | (keys.read(answers, 1) == LATER)], length, len(words.starts))
+        at = at[again | (keys.read(answers, 1) == LATER)]
+        gone = cover(at, at + length, len(words.starts))
         return _kept(group, words, gone)
 
     repeated = answer(grouped.groupBy("grp").applyInArrow(ask_anchors, ASKED), 0)
