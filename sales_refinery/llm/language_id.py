@@ -17,6 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 # Bytes in a window, and how many start anew in the next one, so that no filter misses a position.
 WINDOW = 256
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     content = F.col("text").cast("binary")
     spare = F.greatest(F.length(content) - WINDOW, F.lit(0)) + 1
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .select("lang", F.xxhash64("text").alias("draw"), content.alias("content"), spare.alias("spare"))
         .select("lang", "draw", F.expr(f"substring(content, cast(pmod(draw, spare) as int) + 1, {WINDOW})").alias("bytes"))
         .withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("draw", "bytes")))
@@ -134,10 +135,12 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` (a learned language) and ``score`` (mean probability, 0 to 1).
 
     Every window of the whole text counts alike. Texts that are null or have no letter get ``und``
-    and score 0, as do all texts if there is no network. Columns named like the two are replaced.
+    and score 0. Without a network other texts get null and score 0. Columns named like the two are
+    replaced.
     """
     if net is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        nothing = F.when(~F.coalesce(F.col("text").rlike(LETTER), F.lit(False)), UNDETERMINED)
+        return docs.withColumns({"lang_pred": nothing, "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -157,7 +160,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
                 rows.append((net.languages[best], min(1.0, float(total[best]) / len(windows))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    readable = F.when(F.col("text").rlike(LETTER), F.col("text"))
     row = F.struct(*(c for c in docs.columns if c.lower() not in ("lang_pred", "score")))
     return docs.select(row.alias("row"), predicted(readable).alias("found")).select("row.*", "found.*")
 

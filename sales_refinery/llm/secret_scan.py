@@ -181,4 +181,5 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]", allowed: tuple[str, ..
         "secrets", first, step, lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text")))
     )
     text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
-    return find_secrets(docs, allowed).withColumn("text", text).select(*docs.columns)
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), allowed)
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -33,7 +33,7 @@ def test_odd_texts_have_a_defined_language(spark):
     assert found[3][0] == found[None][0] == "xa" and found[60][0] == "xb"
     nothing = docs.where("lang = 'none'")
     assert language_id.fit_languages(nothing) is None
-    assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
+    assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und", None}
     assert language_id.identify(nothing, language_id.fit_languages(docs)).count() == 0
 
 
