@@ -16,13 +16,13 @@ from sales_refinery.schema import SERIAL_EPOCH
 
 # Integer text with an optional sign and an optional point fraction ("12", "-7", "12.0");
 # group 1 is the integer part.
-_LENIENT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+_LENIENT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # Integer text with an optional sign and nothing else; group 1 is all of it.
-_STRICT_INTEGER = r"^([+-]?[0-9]+)$"
+_STRICT_INTEGER = r"^([+-]?[0-9]+)\z"
 # A decimal number with an optional sign and exponent, as written after the comma swap.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Digits with points as thousands separators, in groups of three ("1.234", "12.345.678").
-_GROUPED_INTEGER = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})+$"
+_GROUPED_INTEGER = r"^[+-]?[0-9]{1,3}(\.[0-9]{3})+\z"
 # A currency prefix and the spaces after it.
 _CURRENCY_PREFIX = r"^R\$ *"
 

@@ -1,10 +1,8 @@
 """Connected components of store ids and normalised store names.
 
-Ids and normal forms of names are the nodes of a bipartite graph; every silver row links
-its id with its name. Components are found by min-label propagation: each round moves the
-smallest known store id across every edge, with a combining ``min`` aggregate, until no
-label changes. Each round's labels are checkpointed to the cluster's checkpoint folder so the
-plan does not grow with the number of rounds.
+Every silver row links its id with the normal form of its name. Ids that share a name are linked to
+the smallest of them, which turns the names into edges between ids; their connected components are
+the clusters.
 """
 
 from __future__ import annotations
@@ -13,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_refinery.functions.text import normalize_name
+from sales_refinery.operators.graph import connected_components
 from sales_refinery.session import checkpoint_root
 
-MAX_ROUNDS = 100
 
-
-def id_name_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def id_name_components(silver: DataFrame) -> DataFrame:
     """One row per store id: ``cluster_id`` (smallest id in its component), ``ids`` and ``names``.
 
     ``names`` counts the distinct raw spellings of store names in the component.
@@ -26,26 +23,12 @@ def id_name_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     checkpoint_root(silver.sparkSession)
     rows = silver.where(F.col("store_id").isNotNull() & F.col("store_name").isNotNull())
     spellings = rows.select("store_id", "store_name").distinct().checkpoint()
-    edges = spellings.select("store_id", normalize_name("store_name").alias("node")).distinct().checkpoint()
-
-    labels = edges.select("store_id").distinct().withColumn("label", F.col("store_id")).checkpoint()
-    for _ in range(max_rounds):
-        name_labels = edges.join(labels, "store_id").groupBy("node").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(name_labels, "node")
-            .groupBy("store_id")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "store_id").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    nodes = spellings.select("store_id", normalize_name("store_name").alias("node")).distinct()
+    smallest = nodes.groupBy("node").agg(F.min("store_id").alias("first"))
+    reached = connected_components(nodes.join(smallest, "node").select("store_id", "first"))
 
+    ids = spellings.select("store_id").distinct().join(reached.withColumnRenamed("node", "store_id"), "store_id", "left")
+    labels = ids.select("store_id", F.coalesce("component", "store_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
     names = (
         spellings.join(labels, "store_id")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sales_refinery.functions.text import normalize_name
 from sales_refinery.operators.reports import ORDER_KEY
 from sales_refinery.schema import NO_CATEGORY, NOT_CANCELLED
+from sales_refinery.session import checkpoint_root
 
 # --- store segments -----------------------------------------------------------------------
 
@@ -45,6 +46,9 @@ def store_segments(gold: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
             "_aov": F.coalesce(F.col("avg_order_value"), F.lit(0.0)),
         }
     )
+    # Counting, scaling, clustering and the result all read the profiles: one small row per store.
+    checkpoint_root(gold.sparkSession)
+    profiles = profiles.checkpoint()
     stores = profiles.count()
     k = max(1, min(k, stores))
     pipeline = Pipeline(
@@ -69,7 +73,14 @@ def daily_revenue_forecast(gold: DataFrame, horizon: int = 7, weeks: int = 4) ->
     The forecast for a day is the store's mean revenue on the same weekday over the last
     ``weeks`` weeks up to the last sale date, days without sales counting as zero.
     """
-    dated = gold.where(F.col("sale_date").isNotNull())
+    checkpoint_root(gold.sparkSession)
+    # The last date, the recent means and the store list all come from these daily sums.
+    dated = (
+        gold.where(F.col("sale_date").isNotNull())
+        .groupBy("store_alias", "sale_date")
+        .agg(F.sum("revenue").alias("revenue"))
+        .checkpoint()
+    )
     last = dated.select(F.max("sale_date")).scalar()
     start = F.date_sub(last, 7 * weeks - 1)
     recent = (

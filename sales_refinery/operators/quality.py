@@ -77,19 +77,19 @@ def column_quality_profile(bronze: DataFrame) -> DataFrame:
     """Per raw export column: rows, NULLs, empty strings, padded values, distinct values and
     values that silver fails to parse.
 
-    Values are first counted per (column, value), which collapses repeats before the shuffle;
-    the profile is then summed per column.
+    Values are first counted per (column, value), which collapses repeats before the shuffle and
+    leaves each distinct value to be parsed once; the profile is then summed per column.
     """
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(c).alias("value"),
-            (parse_failed(c) if c in LENIENT_PARSERS else F.lit(False)).alias("failed"),
-        )
-        for c in EXPORT_COLUMNS
-    ]
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in EXPORT_COLUMNS]
     long = bronze.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = long.groupBy("column_name", "value", "failed").agg(F.count(F.lit(1)).alias("n"))
+    failed = F.lit(False)
+    for c in PARSED_RAW:
+        failed = F.when(F.col("column_name") == c, LENIENT_PARSERS[c](F.col("value")).isNull()).otherwise(failed)
+    per_value = (
+        long.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("failed", F.col("value").isNotNull() & failed)
+    )
     v = F.col("value")
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),

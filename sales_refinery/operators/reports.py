@@ -236,12 +236,9 @@ def month_over_month(gold: DataFrame) -> DataFrame:
         .groupBy("region", "month")
         .agg(F.coalesce(F.sum("net_revenue"), F.lit(0)).cast(TOTAL).alias("net_revenue"))
     )
-    prev = monthly.select(
-        F.col("region").alias("_pr"), F.add_months("month", 1).alias("_pm"), F.col("net_revenue").alias("previous")
-    )
-    out = monthly.join(
-        prev, (F.col("region").eqNullSafe(F.col("_pr"))) & (F.col("month") == F.col("_pm")), "left"
-    ).drop("_pr", "_pm")
+    months = Window.partitionBy("region").orderBy("month")
+    month_before = F.lag("month").over(months) == F.add_months("month", -1)
+    out = monthly.withColumn("previous", F.when(month_before, F.lag("net_revenue").over(months)))
     growth = F.when(
         F.col("previous").isNotNull() & (F.col("previous") != 0),
         (F.col("net_revenue") - F.col("previous")).cast("double") / F.col("previous").cast("double"),

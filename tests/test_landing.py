@@ -186,3 +186,14 @@ def test_copied_lines_count_once(spark):
 
 def _line_bytes(order):
     return f"{order};Lumar;10;45292;1,00;2,00;0,00;0,00;Pix;;Own;App".encode()
+
+
+def test_long_quoted_field_stays_whole(spark):
+    long = "é;" + 'a""b,' * 40_000
+    lines = [";".join(EXPORT_HEADERS), f'1;"{long}";' + ";" * 9]
+    table = spark.createDataFrame(
+        [("f.csv", i + 1, bytearray(line.encode())) for i, line in enumerate(lines)], "source_file string, line_no int, raw_line binary"
+    )
+    rows, quarantine = parse_landed(table, _log(spark, {"f.csv": (";", "utf-8")}))
+    assert quarantine.count() == 0
+    assert rows.first()["store_name"] == long.replace('""', '"')

@@ -23,6 +23,7 @@ from sales_refinery.functions import (
 
 MONEY = [
     ("7,25", Decimal("7.25")),
+    ("7,25\n", None),
     ("2,345", Decimal("2.35")),
     ("-2,345", Decimal("-2.35")),
     (" 3,1 ", Decimal("3.10")),
@@ -83,6 +84,7 @@ SERIALS = [
     ("45292", dt.date(2024, 1, 1), dt.date(2024, 1, 1)),
     ("45351", dt.date(2024, 2, 29), dt.date(2024, 2, 29)),
     ("45292.75", dt.date(2024, 1, 1), None),
+    ("45292\n", None, None),
     ("45292,75", None, None),
     ("2024-01-01", None, None),
     ("", None, None),
