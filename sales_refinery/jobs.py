@@ -7,6 +7,8 @@ the layer as read back from the catalog.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,34 +27,48 @@ from sales_refinery.operators import quality as Q
 from sales_refinery.operators import reports as P
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
+from sales_refinery.operators.retention import removable_folders
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
-from sales_refinery.session import layer_root, run_id
+from sales_refinery.session import checkpoint_root, layer_root, run_id, table_version
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
 from sales_refinery.sources.tables import load, load_bronze, load_rules
+from sales_refinery.streaming import file_monitor, gold_stream, landed, store_day
+from sales_refinery.streaming.state import committed_parts, write_part
 
 BRONZE_LAYER = "sales_bronze"
 SILVER_LAYER = "sales_silver"
 GOLD_LAYER = "sales_gold"
 ORDERS_LAYER = "sales_silver_orders"
 HISTORY_LAYER = "sales_history"
+RELABELLED_LAYER = "sales_gold_relabelled"
 RELEASE = "sales_release"
 
+# Session setting that names a published gold layer for the reports to read.
+GOLD_SOURCE_CONF = "spark.sales_refinery.goldLayer"
+
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows computed from the raw history (lenient parsing)."""
     return to_silver(load_bronze(spark, tables_dir))
 
 
-def gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def built_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows computed from the raw history and the rule tables."""
     return to_gold(silver_of(spark, tables_dir), load_rules(spark, tables_dir))
 
 
+def gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows for reports: the published layer that the session setting
+    ``spark.sales_refinery.goldLayer`` names, else computed from the raw history."""
+    layer = spark.conf.get(GOLD_SOURCE_CONF, None)
+    return catalog.read_layer(spark, layer) if layer else built_gold(spark, tables_dir)
+
+
 # --- layers -------------------------------------------------------------------------------
 
 
@@ -63,7 +79,7 @@ def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish gold (labelled order groups of the brand) and return it as read back."""
-    return catalog.publish(gold_of(spark, tables_dir), GOLD_LAYER)
+    return catalog.publish(built_gold(spark, tables_dir), GOLD_LAYER)
 
 
 def layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,10 +321,8 @@ def order_value_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Brand silver against gold revenue and discount per sale date."""
-    silver = silver_of(spark, tables_dir)
-    gold = to_gold(silver, load_rules(spark, tables_dir))
-    return P.silver_gold_reconciliation(brand_filter(silver), gold)
+    """Brand silver against gold revenue and discount per sale date, to notice a stale or damaged gold."""
+    return P.silver_gold_reconciliation(brand_filter(silver_of(spark, tables_dir)), gold_of(spark, tables_dir))
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,35 +471,87 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("loaded_at", F.current_timestamp())
 
 
+def _table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _stored_under(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Folder of a job's stored state: the same on every run over the same raw history."""
+    return f"{layer_root(spark)}/{job}/{table_version(spark, _table_path(tables_dir, 'export_rows'))}"
+
+
+def append_landed(spark: SparkSession, tables_dir: str) -> tuple[str, dict[int, str]]:
+    """Append the rows of files that the stored history lacks, as one new part.
+
+    The history is the raw history table, never rewritten, and the parts appended by earlier runs.
+    Returns the folder of the stored state and the parts; without new files nothing is written.
+    """
+    root, columns = _stored_under(spark, tables_dir, "refresh"), [f.name for f in BRONZE_SCHEMA.fields]
+    parts = committed_parts(spark, f"{root}/history", "batch")
+    known = load_bronze(spark, tables_dir).select("source_file")
+    if parts:
+        known = known.union(spark.read.parquet(*parts.values()).select("source_file"))
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), known)
+    rows, _ = L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
+    if not rows.isEmpty():
+        number = max(parts, default=0) + 1
+        rows = rows.withColumn("loaded_at", F.current_timestamp()).select(*columns)
+        parts[number] = write_part(rows, f"{root}/history", "batch", number)
+    folders = [_table_path(tables_dir, "export_rows"), *(parts[n] for n in sorted(parts))]
+    catalog.point_layer_union(spark, HISTORY_LAYER, folders, columns)
+    return root, parts
+
+
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly landed rows to the raw history and update only the gold groups they touch.
 
-    The starting point is gold over the raw history, kept as a group state at the full
-    eight-key grain and partitioned by sale month. The new rows are appended to the history as
-    a new, immutable part; their group totals are merged into the months they touch, those
-    months are relabelled, and the gold layer is pointed at the new version.
+    Each run continues from what the last one stored: the history's parts and, by sale month, the
+    sums of every order group at the full eight-key grain. New rows are merged into the months they
+    touch and those are relabelled; after a change of rules the stored groups are relabelled. Only the
+    first run over a raw history reads all of it.
     """
-    rules = load_rules(spark, tables_dir)
-    state = I.GoldState(spark, f"{layer_root(spark)}/gold_state/{run_id()}", rules)
-    state.seed(load_bronze(spark, tables_dir), version=0)
-    columns = [f.name for f in BRONZE_SCHEMA.fields]
-    catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
-    part = catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)
-    gold = state.apply(spark.read.parquet(part), version=1)
-    return state.publish(gold, GOLD_LAYER)
+    root, parts = append_landed(spark, tables_dir)
+    rules = table_version(spark, *(_table_path(tables_dir, f"{kind}_rules") for kind in ("alias", "region", "category")))
+    state = I.GoldState(spark, root, load_rules(spark, tables_dir), labels=f"gold-{rules}")
+    return state.publish(state.catch_up(load_bronze(spark, tables_dir), parts), GOLD_LAYER)
+
+
+def rules_change_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relabel gold after a change of rules and return the order groups whose labels differ.
+
+    Labels are applied to the stored sums of every group; raw rows are read only if none are stored.
+    """
+    old, new = load_rules(spark, tables_dir), load_rules(spark, tables_dir, "_next")
+    root = _stored_under(spark, tables_dir, "relabel")
+    state = I.GoldState(spark, root, new, labels=f"gold-{run_id()}")
+    if state.groups.latest() is None:
+        state.groups.write(0, I.group_totals(load_bronze(spark, tables_dir)), {}, [])
+    state.publish(state.relabel(), RELABELLED_LAYER)
+    return I.changed_labels(state.groups.read(), old, new)
 
 
 def silver_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the raw history into the order-keyed silver layer, twice; return the layer.
+    """Upsert newly loaded raw rows into the stored order-keyed silver layer; return the layer.
 
-    The second application must change nothing: each order keeps the rows of its latest file.
+    Each order keeps the rows of its latest file. Rows of the newest load applied before are applied
+    again, which changes nothing, in case that load has grown since.
     """
-    table = I.OrderTable(spark, f"{layer_root(spark)}/silver_orders/{run_id()}")
-    bronze = load_bronze(spark, tables_dir)
-    table.upsert(bronze)
-    manifest = table.upsert(bronze)
+    version = table_version(spark, _table_path(tables_dir, "export_rows"), oldest_only=True)
+    table = I.OrderTable(spark, f"{layer_root(spark)}/silver_orders/{version}")
+    rows, newest = load_bronze(spark, tables_dir), table.newest_load()
+    manifest = table.upsert(rows if newest is None else rows.where(F.col("loaded_at") >= newest))
     return table.publish(manifest, ORDERS_LAYER).select(*SILVER_COLUMNS, "source_file")
 
+
+def layer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored folders over a week old on 2025-01-31 that nothing published refers to.
+
+    The list is for an operator to act on; this library deletes no folder that an earlier run made.
+    """
+    as_of = dt.datetime(2025, 1, 31, tzinfo=dt.timezone.utc)
+    return removable_folders(load(spark, tables_dir, "layer_folders"), load(spark, tables_dir, "layer_references"), as_of)
+
+
 def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that did not fit their file's header, grouped per file and field count."""
     lines = L.distinct_lines(load(spark, tables_dir, "landing_lines"))
@@ -504,11 +570,56 @@ def order_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append newly landed rows to the raw history, then compact its parts into one folder.
+    """Append newly landed rows to the raw history, then merge its appended parts into one folder.
 
-    Returns the compacted history: the raw history's rows plus the new ones, unchanged.
+    The raw history table itself is never rewritten. Returns the whole history, rows unchanged.
     """
-    columns = [f.name for f in BRONZE_SCHEMA.fields]
-    catalog.point_layer_union(spark, HISTORY_LAYER, [f"{tables_dir.rstrip('/')}/export_rows.parquet"], columns)
-    catalog.append_layer(landed_rows(spark, tables_dir).select(*columns), HISTORY_LAYER)
+    append_landed(spark, tables_dir)
     return catalog.compact_layer(spark, HISTORY_LAYER)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    """New output and checkpoint folders for one run of a stream, on the cluster's shared storage."""
+    root = f"{checkpoint_root(spark)}/{name}-{run_id()}"
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def bronze_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw history after a stream has appended every announced file once."""
+    out, checkpoint = _stream_folders(spark, "append_once")
+    history = load_bronze(spark, tables_dir)
+    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
+    landed.start_append(arrivals, *read, history, out, checkpoint).awaitTermination()
+    return landed.appended_history(spark, history, out)
+
+
+def stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after a stream has merged every announced file into the order groups it touches."""
+    out, checkpoint = _stream_folders(spark, "gold_upsert")
+    rules = load_rules(spark, tables_dir)
+    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
+    query = gold_stream.start_gold_upsert(arrivals, *read, load_bronze(spark, tables_dir), rules, out, checkpoint)
+    query.awaitTermination()
+    return gold_stream.current_gold(spark, rules, out)
+
+
+def stream_store_day_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily store revenue from the raw history read as a stream, late rows set aside."""
+    out, checkpoint = _stream_folders(spark, "store_day")
+    raw = spark.readStream.schema(BRONZE_SCHEMA).parquet(_table_path(tables_dir, "export_rows"))
+    store_day.start_store_day(raw, out, checkpoint).awaitTermination()
+    return store_day.store_day_totals(spark, out)
+
+
+def stream_file_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals, files and landed lines per arrival day, from the arrival log read as a stream."""
+    out, checkpoint = _stream_folders(spark, "file_monitor")
+    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    file_monitor.start_file_monitor(arrivals, out, checkpoint).awaitTermination()
+    stats = file_monitor.line_stats(load(spark, tables_dir, "landing_lines"), load(spark, tables_dir, "landing_files"))
+    return file_monitor.daily_monitor(spark, out, stats)

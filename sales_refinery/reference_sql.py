@@ -607,3 +607,14 @@ SELECT order_id, store_id, files, first.s AS first_file, CAST(first.t AS DECIMAL
        CAST(last.t - first.t AS DECIMAL(21,2)) AS change
 FROM o WHERE files > 1
 """
+
+REMOVABLE_FOLDERS = """
+SELECT folder, created_at, bytes
+FROM layer_folders f
+WHERE created_at < TIMESTAMPTZ '2025-01-24 00:00:00+00'
+  AND NOT EXISTS (
+    SELECT 1 FROM layer_references r
+    WHERE r.dropped_at IS NULL AND (
+      starts_with(rtrim(r.path, '/') || '/', f.folder || '/')
+      OR starts_with(f.folder || '/', rtrim(r.path, '/') || '/')))
+"""

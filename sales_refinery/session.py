@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,22 @@ def layer_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_version(spark: SparkSession, *paths: str, oldest_only: bool = False) -> str:
+    """Digest of the files behind ``paths`` (folder or file): it changes when any of them does.
+
+    Jobs that continue from stored state keep it under this name, so state built from other
+    tables is never mistaken for theirs. With ``oldest_only`` a table keeps its digest while files are
+    added to it.
+    """
+    jvm, digest = spark.sparkContext._jvm, hashlib.sha256()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+        lines = sorted(f"{f.getModificationTime():020d} {f.getPath()} {f.getLen()}" for f in files if f.isFile())
+        digest.update("\n".join(lines[:1] if oldest_only else lines).encode())
+    return digest.hexdigest()[:16]
+
+
 def run_id() -> str:
     """Unique, time-ordered id for one run's output folders."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -61,17 +61,29 @@ def publish_layers(
 ) -> None:
     """Repoint several layers to folders already written, once all writes succeeded.
 
-    The layer views move one after the other. With ``release``, a view of that name is then
-    replaced, in one statement, by the (layer, path) pairs of this publication: readers that
-    go through ``read_release`` always get layers from the same run.
+    The layer views move one after the other; if one can't, those already moved go back to what
+    they read before, so the names are never left on different runs. With ``release``, a view of that
+    name is then replaced, in one statement, by the (layer, path) pairs of this publication: readers
+    that go through ``read_release`` get layers from the same run even while the views move.
     """
-    for name, path in paths.items():
-        point_layer(spark, name, path, database)
-    if release:
-        pairs = " UNION ALL ".join(
-            f"SELECT '{_sql_text(name)}' AS layer, '{_sql_text(path)}' AS path" for name, path in paths.items()
-        )
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(release, CATALOG, database)} AS {pairs}")
+    before = {name: _view_text(spark, name, database) for name in paths}
+    try:
+        for name, path in paths.items():
+            point_layer(spark, name, path, database)
+        if release:
+            _point_release(spark, paths, database, release)
+    except Exception:
+        for name, text in before.items():
+            view = qualified_name(name, CATALOG, database)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text}" if text else f"DROP VIEW IF EXISTS {view}")
+        raise
+
+
+def _point_release(spark: SparkSession, paths: dict[str, str], database: str, release: str) -> None:
+    pairs = " UNION ALL ".join(
+        f"SELECT '{_sql_text(name)}' AS layer, '{_sql_text(path)}' AS path" for name, path in paths.items()
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(release, CATALOG, database)} AS {pairs}")
 
 
 def _sql_text(value: str) -> str:
@@ -112,13 +124,17 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
 _PARQUET_PATH = re.compile(r"parquet\.`((?:[^`]|``)*)`")
 
 
-def layer_paths(spark: SparkSession, name: str, database: str = DATABASE) -> list[str]:
-    """Parquet folders a layer currently reads, in order; empty if the layer does not exist."""
+def _view_text(spark: SparkSession, name: str, database: str = DATABASE) -> str:
+    """The query behind a layer's view; empty if the layer does not exist."""
     if not spark.catalog.tableExists(qualified_name(name, CATALOG, database)):
-        return []
+        return ""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(name, CATALOG, database)}").collect()
-    text = next((r["data_type"] for r in rows if r["col_name"] == "View Text"), "")
-    return [p.replace("``", "`") for p in _PARQUET_PATH.findall(text)]
+    return next((r["data_type"] for r in rows if r["col_name"] == "View Text"), "")
+
+
+def layer_paths(spark: SparkSession, name: str, database: str = DATABASE) -> list[str]:
+    """Parquet folders a layer currently reads, in order; empty if the layer does not exist."""
+    return [p.replace("``", "`") for p in _PARQUET_PATH.findall(_view_text(spark, name, database))]
 
 
 def point_layer_union(
@@ -143,12 +159,15 @@ def append_layer(df: DataFrame, name: str, root: str | None = None, database: st
 
 
 def compact_layer(spark: SparkSession, name: str, root: str | None = None, database: str = DATABASE) -> DataFrame:
-    """Rewrite an append-only layer's parts into one new folder and point the layer at it.
+    """Rewrite the parts appended to a layer into one new folder; its first folder, the base, stays.
 
     Rows are unchanged; adaptive execution sizes the new files (``rebalance``). The old parts
     stay in place for readers that still hold them. Returns the layer as read back.
     """
-    layer = read_layer(spark, name, database)
-    path = write_version(layer.hint("rebalance"), name, root)
-    point_layer_union(spark, name, [path], layer.columns, database)
+    columns = read_layer(spark, name, database).columns
+    base, *appended = layer_paths(spark, name, database)
+    if len(appended) > 1:
+        parts = spark.read.parquet(*appended).select(*columns)
+        appended = [write_version(parts.hint("rebalance"), name, root)]
+        point_layer_union(spark, name, [base, *appended], columns, database)
     return read_layer(spark, name, database)

@@ -13,6 +13,11 @@ TABLES = (
     "alias_rules",
     "region_rules",
     "category_rules",
+    "alias_rules_next",
+    "region_rules_next",
+    "category_rules_next",
+    "layer_folders",
+    "layer_references",
 )
 
 
@@ -46,10 +51,7 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(df, ("source_file", "line_no"))
 
 
-def load_rules(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three rule tables keyed ``alias``, ``region`` and ``category``."""
-    return {
-        "alias": load(spark, tables_dir, "alias_rules"),
-        "region": load(spark, tables_dir, "region_rules"),
-        "category": load(spark, tables_dir, "category_rules"),
-    }
+def load_rules(spark: SparkSession, tables_dir: str, suffix: str = "") -> dict[str, DataFrame]:
+    """The three rule tables keyed ``alias``, ``region`` and ``category``; suffix ``_next`` reads
+    the rules as they stand after a change."""
+    return {kind: load(spark, tables_dir, f"{kind}_rules{suffix}") for kind in ("alias", "region", "category")}

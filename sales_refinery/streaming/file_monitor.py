@@ -2,8 +2,8 @@
 
 The arrival log is read as a stream. State is one row per (arrival day, file) with its
 arrivals and redeliveries and whether the file first arrived that day; it is versioned per
-batch. Files seen in earlier batches are a ``batch=N`` record, so a file's first arrival is
-decided once, across batches and within a batch by (arrived_at, arrival_id).
+batch and also tells which files earlier batches have seen, so a file's first arrival is decided
+once, across batches and within a batch by (arrived_at, arrival_id).
 """
 
 from __future__ import annotations
@@ -15,18 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.operators.reports import utc_date
 from sales_refinery.sources.landing import decoded_lines, distinct_lines, header_positions
-from sales_refinery.streaming.state import read_parts, read_version, write_part
+from sales_refinery.streaming.state import read_version, write_part
 
-ARRIVALS_SCHEMA = T.StructType(
-    [
-        T.StructField("arrival_id", T.LongType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("delimiter", T.StringType()),
-        T.StructField("encoding", T.StringType()),
-        T.StructField("declared_rows", T.LongType()),
-    ]
-)
 DAY_FILE_SCHEMA = T.StructType(
     [
         T.StructField("arrival_day", T.DateType()),
@@ -36,13 +26,6 @@ DAY_FILE_SCHEMA = T.StructType(
         T.StructField("first_here", T.BooleanType()),
     ]
 )
-SEEN_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
-
-
-def arrival_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of arrival-log rows, ``files_per_batch`` log files per micro-batch, oldest first."""
-    return spark.readStream.schema(ARRIVALS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir)
-
 
 def line_stats(landing_lines: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Per landed file: non-empty data lines and those whose field count differs from the header's."""
@@ -60,11 +43,12 @@ def start_file_monitor(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, a
     spark = arrivals.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_parts(spark, f"{out_dir}/seen", SEEN_SCHEMA, before=batch_id).withColumn("_seen", F.lit(True))
+        stored = read_version(spark, f"{out_dir}/days", DAY_FILE_SCHEMA, before=batch_id)
+        seen = stored.select("source_file", F.lit(True).alias("_seen")).distinct()
         w = Window.partitionBy("source_file").orderBy("arrived_at", "arrival_id")
         marked = (
             batch.withColumn("_order", F.row_number().over(w))
-            .join(seen.distinct(), "source_file", "left")
+            .join(seen, "source_file", "left")
             .withColumn("_first", (F.col("_order") == 1) & F.col("_seen").isNull())
             .withColumn("arrival_day", utc_date("arrived_at"))
         )
@@ -73,14 +57,12 @@ def start_file_monitor(arrivals: DataFrame, out_dir: str, checkpoint_dir: str, a
             F.count_if(~F.col("_first")).alias("redeliveries"),
             F.max("_first").alias("first_here"),
         )
-        stored = read_version(spark, f"{out_dir}/days", DAY_FILE_SCHEMA, before=batch_id)
         merged = stored.unionByName(day_files).groupBy("arrival_day", "source_file").agg(
             F.sum("arrivals").cast("bigint").alias("arrivals"),
             F.sum("redeliveries").cast("bigint").alias("redeliveries"),
             F.max("first_here").alias("first_here"),
         )
         write_part(merged, f"{out_dir}/days", "v", batch_id)
-        write_part(batch.select("source_file").distinct(), f"{out_dir}/seen", "batch", batch_id)
 
     writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -9,20 +9,22 @@ inputs and supersedes the earlier attempt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.plans.incremental import GoldState
 from sales_refinery.sources.landing import parse_landed
-from sales_refinery.streaming.landed import new_landed_lines, seed_loaded_files
-from sales_refinery.streaming.state import write_part
+from sales_refinery.streaming.landed import announced_lines, record_files, seed_loaded_files
 
 SEED = -1
 
 
 def start_gold_upsert(
-    landed: DataFrame,
-    landing_files: DataFrame,
+    arrivals: DataFrame,
+    landing_lines: Callable[[], DataFrame],
+    landing_files: Callable[[], DataFrame],
     history: DataFrame,
     rules: dict[str, DataFrame],
     out_dir: str,
@@ -30,27 +32,28 @@ def start_gold_upsert(
     gold_layer: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start updating gold from landed files; state and gold versions go under ``out_dir``.
+    """Start updating gold from announced files; state and gold versions go under ``out_dir``.
 
     Before the first batch, the state is seeded with the group totals of ``history``. With
     ``gold_layer``, each batch also repoints that catalog layer to its gold version.
     """
-    spark = landed.sparkSession
+    spark = arrivals.sparkSession
     state = GoldState(spark, out_dir, rules)
     seed_loaded_files(history, out_dir)
     if state.groups.latest() is None:
         state.seed(history, SEED)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = new_landed_lines(batch, out_dir, batch_id).persist()
-        rows, _ = parse_landed(lines, landing_files)
+        lines, names = announced_lines(batch, landing_lines(), out_dir, batch_id)
+        lines = lines.persist()
+        rows, _ = parse_landed(lines, landing_files())
         gold = state.apply(rows, batch_id)
-        write_part(lines.select("source_file").distinct(), f"{out_dir}/loaded_files", "batch", batch_id)
+        record_files(lines, names, out_dir, batch_id)
         lines.unpersist()
         if gold_layer:
             state.publish(gold, gold_layer)
 
-    writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -1,31 +1,35 @@
 """Append newly landed export files to the raw history exactly once, as a stream.
 
-The landing folder receives one Parquet file of lines (``source_file``, ``line_no``,
-``raw_line``) per delivered export file; the file source streams them in arrival
-(modification-time) order. Each micro-batch skips files recorded as loaded by earlier
-batches or already in the history, parses the rest like ``sources.landing.parse_landed``,
-and writes rows, quarantined lines and the loaded-file record as the batch's own parts.
+The arrival log is the stream: each row announces a file whose lines lie in the landing table. A
+micro-batch takes all new arrivals, however many, and parses the announced files whole, like
+``sources.landing.parse_landed``. Files loaded before, or already in the history, are skipped. Files
+whose header hasn't landed yet are kept waiting and tried again with the next arrivals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.schema import BRONZE_SCHEMA
-from sales_refinery.sources.landing import parse_landed
-from sales_refinery.streaming.state import numbered_children, read_parts, write_part
+from sales_refinery.sources.landing import distinct_lines, parse_landed
+from sales_refinery.streaming.state import latest_version, read_parts, read_version, write_part
 
-LANDED_SCHEMA = T.StructType(
+ARRIVALS_SCHEMA = T.StructType(
     [
+        T.StructField("arrival_id", T.LongType()),
         T.StructField("source_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("raw_line", T.BinaryType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("delimiter", T.StringType()),
+        T.StructField("encoding", T.StringType()),
+        T.StructField("declared_rows", T.LongType()),
     ]
 )
-LOADED_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -38,53 +42,66 @@ QUARANTINE_SCHEMA = T.StructType(
 SEED = -1
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of landed lines, ``files_per_batch`` landed files per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def arrival_stream(spark: SparkSession, log_path: str, log_files_per_batch: int | None = None) -> DataFrame:
+    """Stream of arrival-log rows, oldest log files first; all new ones at once unless limited."""
+    reader = spark.readStream.schema(ARRIVALS_SCHEMA)
+    if log_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", log_files_per_batch)
+    return reader.parquet(log_path)
 
 
 def seed_loaded_files(history: DataFrame, out_dir: str) -> None:
     """Record the files of an existing history as loaded (once, before the first batch)."""
-    spark = history.sparkSession
-    if SEED not in numbered_children(spark, f"{out_dir}/loaded_files", "batch"):
-        write_part(history.select("source_file").distinct(), f"{out_dir}/loaded_files", "batch", SEED)
+    if latest_version(history.sparkSession, f"{out_dir}/loaded_files") is None:
+        write_part(history.select("source_file").distinct(), f"{out_dir}/loaded_files", "v", SEED)
+
+
+def announced_lines(batch: DataFrame, landing_lines: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Lines and names of the files to load: announced now or still waiting, and not loaded before."""
+    spark = batch.sparkSession
+    loaded = read_version(spark, f"{out_dir}/loaded_files", FILES_SCHEMA, before=batch_id)
+    waiting = read_version(spark, f"{out_dir}/waiting_files", FILES_SCHEMA, before=batch_id)
+    names = batch.select("source_file").union(waiting).distinct().join(loaded, "source_file", "left_anti")
+    headed = landing_lines.where("line_no = 1").select("source_file").distinct().join(names, "source_file", "left_semi")
+    return distinct_lines(landing_lines).join(headed, "source_file", "left_semi"), names
 
 
-def new_landed_lines(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """Lines of the batch's files not loaded by an earlier batch; repeated deliveries collapse."""
-    loaded = read_parts(batch.sparkSession, f"{out_dir}/loaded_files", LOADED_FILES_SCHEMA, before=batch_id)
-    return batch.dropDuplicates(["source_file", "line_no"]).join(loaded, "source_file", "left_anti")
+def record_files(lines: DataFrame, names: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Store which files are loaded after this batch and which still wait for their lines."""
+    spark = lines.sparkSession
+    now = lines.select("source_file").distinct()
+    loaded = read_version(spark, f"{out_dir}/loaded_files", FILES_SCHEMA, before=batch_id)
+    write_part(names.join(now, "source_file", "left_anti"), f"{out_dir}/waiting_files", "v", batch_id)
+    write_part(loaded.union(now), f"{out_dir}/loaded_files", "v", batch_id)
 
 
 def start_append(
-    landed: DataFrame,
-    landing_files: DataFrame,
+    arrivals: DataFrame,
+    landing_lines: Callable[[], DataFrame],
+    landing_files: Callable[[], DataFrame],
     history: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending landed files to the history kept under ``out_dir``.
+    """Start appending announced files to the history kept under ``out_dir``.
 
-    ``history`` is the raw history before the stream (its files count as loaded). New rows go
-    to ``<out_dir>/rows``, misfit lines to ``<out_dir>/quarantine`` and loaded file names to
-    ``<out_dir>/loaded_files``, each as ``batch=N`` parts.
+    ``landing_lines`` and ``landing_files`` read the landing table and the arrival log as they stand
+    when a batch runs. ``history`` is the raw history before the stream (its files count as loaded).
+    New rows go to ``<out_dir>/rows`` and misfit lines to ``<out_dir>/quarantine``, as ``batch=N`` parts.
     """
     seed_loaded_files(history, out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = new_landed_lines(batch, out_dir, batch_id).persist()
-        rows, quarantine = parse_landed(lines, landing_files)
+        lines, names = announced_lines(batch, landing_lines(), out_dir, batch_id)
+        lines = lines.persist()
+        rows, quarantine = parse_landed(lines, landing_files())
         write_part(rows.withColumn("loaded_at", F.current_timestamp()), f"{out_dir}/rows", "batch", batch_id)
         write_part(quarantine, f"{out_dir}/quarantine", "batch", batch_id)
-        write_part(lines.select("source_file").distinct(), f"{out_dir}/loaded_files", "batch", batch_id)
+        record_files(lines, names, out_dir, batch_id)
         lines.unpersist()
 
-    writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -1,14 +1,12 @@
 """Streaming daily revenue per store with an event-time watermark on the sale date.
 
 Raw rows arrive in loads (rows sharing ``loaded_at``), loads in ``loaded_at`` order; a
-micro-batch may carry several loads. Each row is parsed to silver. A load's watermark is the
-greatest sale date of all earlier loads minus ``delay_days``: the stored maximum of earlier
-micro-batches combined with a running maximum over the earlier loads of the same batch
-(computed on one row per load). Rows dated before their load's watermark are late: they go
-to a side table with their batch id and are not counted. Counted rows are added to the open
-(store, day) totals; days that fall behind the watermark after the batch are closed,
-emitted once to the output parts and dropped from the state, so the state only holds
-recent days.
+micro-batch may carry several loads, and a load may go on in the next one. Each row is parsed to
+silver. A load's watermark is the greatest sale date of all earlier loads minus ``delay_days``, from
+a stored table of the greatest date of each load. Rows dated before their load's watermark are
+late: they go to a side table with their load and line and are not counted. Counted rows are added
+to the open (store, day) totals. Days behind the newest load's watermark can gain no more rows: they
+are closed, emitted once to the output parts and dropped from the state, which only holds recent days.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.plans.silver import to_silver
-from sales_refinery.schema import SILVER_SCHEMA
+from sales_refinery.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from sales_refinery.streaming.state import read_parts, read_version, write_part
 
 DAY_SCHEMA = T.StructType(
@@ -30,8 +28,9 @@ DAY_SCHEMA = T.StructType(
         T.StructField("revenue", T.DecimalType(20, 2)),
     ]
 )
-MARK_SCHEMA = T.StructType([T.StructField("max_sale_date", T.DateType())])
-LATE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+LOADS_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()), T.StructField("newest", T.DateType())])
+LINE_COLUMNS = ["loaded_at", "source_file", "line_no"]
+LATE_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [BRONZE_SCHEMA[c] for c in LINE_COLUMNS])
 
 
 def _day_totals(df: DataFrame) -> DataFrame:
@@ -45,49 +44,40 @@ def start_store_day(
 ) -> StreamingQuery:
     """Start the stream over raw export rows (with ``loaded_at``); results go under ``out_dir``.
 
-    ``<out_dir>/closed`` holds emitted days, ``<out_dir>/late`` late rows with ``batch_id``,
-    ``<out_dir>/open`` and ``<out_dir>/mark`` the versioned open totals and newest sale date.
+    ``<out_dir>/closed`` holds emitted days, ``<out_dir>/late`` late rows with their
+    load, file and line, ``<out_dir>/open`` and ``<out_dir>/loads`` the versioned open totals and loads.
     """
     spark = raw.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = to_silver(batch, carry=("loaded_at",))
+        rows = to_silver(batch, carry=tuple(LINE_COLUMNS))
         rows = rows.where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull()).persist()
-        previous = read_version(spark, f"{out_dir}/mark", MARK_SCHEMA, before=batch_id).collect()
-        prev_max = previous[0]["max_sale_date"] if previous else None
+        stored = read_version(spark, f"{out_dir}/loads", LOADS_SCHEMA, before=batch_id)
+        now = rows.groupBy("loaded_at").agg(F.max("sale_date").alias("newest"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
         loads = (
-            rows.groupBy("loaded_at")
-            .agg(F.max("sale_date").alias("_load_max"))
-            .withColumn("_seen", F.max("_load_max").over(earlier))
+            stored.union(now)
+            .groupBy("loaded_at")
+            .agg(F.max("newest").alias("newest"))
+            .withColumn("_watermark", F.date_sub(F.max("newest").over(earlier), delay_days))
+            .persist()
         )
-        seen = F.col("_seen") if prev_max is None else F.greatest(F.col("_seen"), F.lit(prev_max))
-        marks = loads.select("loaded_at", F.date_sub(seen, delay_days).alias("_watermark"))
-        marked = rows.join(marks, "loaded_at").withColumn(
+        marked = rows.join(loads.select("loaded_at", "_watermark"), "loaded_at").withColumn(
             "_late", F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
         )
-        write_part(
-            marked.where("_late").select(*SILVER_SCHEMA.names, F.lit(batch_id).cast("bigint").alias("batch_id")),
-            f"{out_dir}/late",
-            "batch",
-            batch_id,
-        )
+        write_part(marked.where("_late").select(*LATE_SCHEMA.names), f"{out_dir}/late", "batch", batch_id)
         counted = marked.where(~F.col("_late")).groupBy("store_id", "sale_date").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("items_amount").alias("revenue")
         )
         open_days = _day_totals(
             read_version(spark, f"{out_dir}/open", DAY_SCHEMA, before=batch_id).unionByName(counted)
         ).persist()
-        batch_max = rows.agg(F.max("sale_date")).collect()[0][0]
-        known = [d for d in (prev_max, batch_max) if d is not None]
-        new_max = max(known) if known else None
-        if new_max is None:
-            closes = F.lit(False)
-        else:
-            closes = F.col("sale_date") < F.date_sub(F.lit(new_max), delay_days)
+        watermark = loads.agg(F.max("_watermark")).first()[0]
+        closes = F.coalesce(F.col("sale_date") < F.lit(watermark).cast("date"), F.lit(False))
         write_part(open_days.where(closes), f"{out_dir}/closed", "batch", batch_id)
         write_part(open_days.where(~closes), f"{out_dir}/open", "v", batch_id)
-        write_part(spark.createDataFrame([(new_max,)], MARK_SCHEMA), f"{out_dir}/mark", "v", batch_id)
+        write_part(loads.select(*LOADS_SCHEMA.names), f"{out_dir}/loads", "v", batch_id)
+        loads.unpersist()
         open_days.unpersist()
         rows.unpersist()
 
@@ -104,5 +94,5 @@ def store_day_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows set aside as late, with the batch that brought them."""
+    """Rows set aside as late, with the load, file and line that brought them."""
     return read_parts(spark, f"{out_dir}/late", LATE_SCHEMA)

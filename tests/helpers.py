@@ -17,6 +17,8 @@ INPUT_TABLES = (
     "alias_rules",
     "region_rules",
     "category_rules",
+    "layer_folders",
+    "layer_references",
 )
 
 

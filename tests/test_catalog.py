@@ -68,11 +68,35 @@ def test_refresh_release_names_one_run(spark):
     assert first[jobs.GOLD_LAYER].inputFiles() != second[jobs.GOLD_LAYER].inputFiles()
 
 
-def test_compaction_keeps_rows(spark):
+@pytest.mark.parametrize("failing", ["first write", "second write", "first view", "second view", "release"])
+def test_failed_refresh_keeps_the_layers_of_one_run(spark, monkeypatch, failing):
     folder = tables_dir("sf0.001")
-    compacted = jobs.history_compaction(spark, folder)
-    assert len(catalog.layer_paths(spark, jobs.HISTORY_LAYER)) == 1
-    new = jobs.landed_rows(spark, folder)
-    bronze = load_bronze(spark, folder)
-    expected = bronze.unionByName(new.select(*bronze.columns)).drop("loaded_at")
-    assert_same_rows(compacted.drop("loaded_at").collect(), expected.collect())
+    jobs.layers_refresh(spark, folder)
+    layers = (jobs.SILVER_LAYER, jobs.GOLD_LAYER)
+    before = [catalog.layer_paths(spark, name) for name in layers]
+    step, calls = failing.split()[-1], []
+    function = {"write": "write_version", "view": "point_layer", "release": "_point_release"}[step]
+    real = getattr(catalog, function)
+
+    def fails(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == (2 if failing.startswith("second") else 1):
+            raise RuntimeError("made to fail")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(catalog, function, fails)
+    with pytest.raises(RuntimeError):
+        jobs.layers_refresh(spark, folder)
+    assert [catalog.layer_paths(spark, name) for name in layers] == before
+    assert all(catalog.read_layer(spark, name).count() > 0 for name in layers)
+
+
+def test_reports_read_a_named_gold_layer(spark):
+    folder = tables_dir("sf0.001")
+    catalog.publish(jobs.built_gold(spark, folder).limit(0), "t_stale_gold")
+    spark.conf.set(jobs.GOLD_SOURCE_CONF, "t_stale_gold")
+    try:
+        assert jobs.gold_kpis(spark, folder).count() == 0
+        assert jobs.silver_gold_reconciliation(spark, folder).where("not matches").count() > 0
+    finally:
+        spark.conf.unset(jobs.GOLD_SOURCE_CONF)

@@ -25,6 +25,10 @@ from tests.helpers import assert_same_rows
 HEADER = ";".join(EXPORT_HEADERS).encode()
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 LANDED = pa.schema([("source_file", pa.string()), ("line_no", pa.int32()), ("raw_line", pa.binary())])
+ARRIVALS = pa.schema(
+    [("arrival_id", pa.int64()), ("source_file", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
+     ("delimiter", pa.string()), ("encoding", pa.string()), ("declared_rows", pa.int64())]
+)
 RAW = pa.schema(
     [("source_file", pa.string()), ("line_no", pa.int32())]
     + [(name, pa.string()) for name in BRONZE_SCHEMA.names[2:-1]]
@@ -50,9 +54,17 @@ def _write(folder, stem, i, table):
     os.utime(path, (1_600_000_000 + 10 * i, 1_600_000_000 + 10 * i))
 
 
-def _land(folder, i, name):
+def _land(folder, i, name, lines=slice(None)):
     rows = [{"source_file": name, "line_no": n + 1, "raw_line": line} for n, line in enumerate(FILES[name])]
-    _write(folder, "arrival", i, pa.Table.from_pylist(rows, LANDED))
+    _write(folder, "lines", i, pa.Table.from_pylist(rows[lines], LANDED))
+
+
+def _announce(folder, i, *names):
+    rows = [
+        {"arrival_id": 10 * i + j, "source_file": name, "arrived_at": T0 + dt.timedelta(hours=i), "delimiter": ";", "encoding": "utf-8", "declared_rows": None}
+        for j, name in enumerate(names)
+    ]
+    _write(folder, "arrival", i, pa.Table.from_pylist(rows, ARRIVALS))
 
 
 def _history(spark):
@@ -62,7 +74,7 @@ def _history(spark):
 
 def _log(spark):
     rows = [(i, name, T0 + dt.timedelta(hours=i), ";", "utf-8", None) for i, name in enumerate(sorted(FILES))]
-    return spark.createDataFrame(rows, file_monitor.ARRIVALS_SCHEMA)
+    return spark.createDataFrame(rows, landed.ARRIVALS_SCHEMA)
 
 
 def _expected_rows(spark, names):
@@ -91,49 +103,65 @@ def _run(query):
 
 def test_append_once_survives_restarts_and_replays(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, out, chk = (os.path.join(work, p) for p in ("landing", "out", "chk"))
+    landing, log, out, chk = (os.path.join(work, p) for p in ("landing", "log", "out", "chk"))
     history = _history(spark)
-    _land(landing, 0, "orders_20240101_a.csv")
-    _land(landing, 1, "orders_20240102_b.csv")
-    _land(landing, 2, "orders_20240101_a.csv")
-    _run(landed.start_append(landed.landed_stream(spark, landing), _log(spark), history, out, chk))
+    first, second, third = sorted(FILES)
+
+    def run(per_batch=None):
+        arrivals = landed.arrival_stream(spark, log, per_batch)
+        _run(landed.start_append(arrivals, lambda: spark.read.parquet(landing), lambda: spark.read.parquet(log), history, out, chk))
 
     def content():
         return collections.Counter(tuple(r)[:-1] for r in landed.appended_history(spark, history, out).collect())
 
-    expected = collections.Counter(tuple(r) for r in history.drop("loaded_at").collect())
-    expected.update(tuple(r) for r in _expected_rows(spark, ["orders_20240101_a.csv", "orders_20240102_b.csv"]).collect())
-    assert content() == expected
+    def expected(*names):
+        rows = collections.Counter(tuple(r) for r in history.drop("loaded_at").collect())
+        return rows + collections.Counter(tuple(r) for r in _expected_rows(spark, names).collect())
+
+    # The first file lies in two parts; the third is announced before any of it has landed.
+    _land(landing, 0, first, slice(0, 2))
+    _land(landing, 1, first, slice(2, None))
+    _land(landing, 2, second)
+    for i, names in enumerate([(first, third), (second,), (first, "never_lands.csv")]):
+        _announce(log, i, *names)
+    run(per_batch=1)
+    assert content() == expected(first, second)
     assert [r["line_no"] for r in landed.quarantined_lines(spark, out).collect()] == [4]
 
-    _run(landed.start_append(landed.landed_stream(spark, landing), _log(spark), history, out, chk))
-    assert content() == expected
+    run()
+    assert content() == expected(first, second)
 
-    _land(landing, 3, "orders_20240103_d.csv")
-    _run(landed.start_append(landed.landed_stream(spark, landing), _log(spark), history, out, chk))
-    expected.update(tuple(r) for r in _expected_rows(spark, ["orders_20240103_d.csv"]).collect())
-    assert content() == expected
+    _land(landing, 3, third)
+    _announce(log, 3, second)
+    run()
+    assert content() == expected(first, second, third)
 
     _forget_last_commit(chk)
-    _run(landed.start_append(landed.landed_stream(spark, landing), _log(spark), history, out, chk))
-    assert content() == expected
+    run()
+    assert content() == expected(first, second, third)
 
 
 def test_gold_upsert_equals_rebuild(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing = os.path.join(work, "landing")
-    for i, name in enumerate(["orders_20240101_a.csv", "orders_20240102_b.csv", "orders_20240101_a.csv", "orders_20240103_d.csv"]):
+    landing, log, out, chk = (os.path.join(work, p) for p in ("landing", "log", "out", "chk"))
+    for i, name in enumerate(sorted(FILES)):
         _land(landing, i, name)
+        _announce(log, i, name, sorted(FILES)[0])
     history = _history(spark)
     rules = {
         "alias": spark.createDataFrame([(1, "Lumar A", "Nova - Açai - A", "exact")], "priority int, source string, target string, match string"),
         "region": spark.createDataFrame([(1, 10, "BA")], "priority int, store_id bigint, region string"),
         "category": spark.createDataFrame([(1, "Açai", "Açai")], "priority int, keyword string, category string"),
     }
-    out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
-    _run(gold_stream.start_gold_upsert(landed.landed_stream(spark, landing), _log(spark), history, rules, out, chk))
+
+    def run():
+        arrivals = landed.arrival_stream(spark, log, 2)
+        read = (lambda: spark.read.parquet(landing)), (lambda: spark.read.parquet(log))
+        _run(gold_stream.start_gold_upsert(arrivals, *read, history, rules, out, chk))
+
+    run()
     _forget_last_commit(chk)
-    _run(gold_stream.start_gold_upsert(landed.landed_stream(spark, landing), _log(spark), history, rules, out, chk))
+    run()
     new = _expected_rows(spark, sorted(FILES)).withColumn("loaded_at", F.lit(T0))
     full = history.unionByName(new.select(*history.columns))
     assert_same_rows(
@@ -159,7 +187,8 @@ def test_store_day_watermark(spark):
     ]
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     folder = os.path.join(work, "loads")
-    for i, rows in enumerate(batches):
+    files = [*batches[:1], batches[1][2:], batches[1][:2], *batches[2:]]  # the second load comes in two files
+    for i, rows in enumerate(files):
         _write(folder, "load", i, pa.Table.from_pylist([dict(zip(BRONZE_SCHEMA.names, r)) for r in rows], RAW))
     expected = {
         (10, 10): (1, Decimal("1.00")),
@@ -175,8 +204,8 @@ def test_store_day_watermark(spark):
         _run(store_day.start_store_day(raw, out, os.path.join(work, f"chk{per_batch}")))
         got = {(r[0], r[1].day): (r[2], r[3]) for r in store_day.store_day_totals(spark, out).collect()}
         assert got == expected
-        late = sorted(r["order_id"] for r in store_day.late_rows(spark, out).collect())
-        assert late == [3, 6, 9]
+        late = sorted((r["order_id"], r["loaded_at"].day, r["source_file"], r["line_no"]) for r in store_day.late_rows(spark, out).collect())
+        assert late == [(3, 2, "f.csv", 3), (6, 3, "f.csv", 6), (9, 4, "f.csv", 9)]
 
 
 def test_file_monitor_days(spark):
@@ -189,12 +218,10 @@ def test_file_monitor_days(spark):
         (4, "missing.csv", dt.datetime(2024, 1, 2, 3, 0, tzinfo=dt.timezone.utc)),
         (5, "orders_20240102_b.csv", dt.datetime(2024, 1, 2, 4, 0, tzinfo=dt.timezone.utc)),
     ]
-    schema = pa.schema([("arrival_id", pa.int64()), ("source_file", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
-                        ("delimiter", pa.string()), ("encoding", pa.string()), ("declared_rows", pa.int64())])
     for i, (aid, name, at) in enumerate(arrivals):
-        _write(folder, "arrival", i, pa.Table.from_pylist([{"arrival_id": aid, "source_file": name, "arrived_at": at, "delimiter": ";", "encoding": "utf-8", "declared_rows": None}], schema))
+        _write(folder, "arrival", i, pa.Table.from_pylist([{"arrival_id": aid, "source_file": name, "arrived_at": at, "delimiter": ";", "encoding": "utf-8", "declared_rows": None}], ARRIVALS))
     out = os.path.join(work, "out")
-    _run(file_monitor.start_file_monitor(file_monitor.arrival_stream(spark, folder), out, os.path.join(work, "chk")))
+    _run(file_monitor.start_file_monitor(landed.arrival_stream(spark, folder, 2), out, os.path.join(work, "chk")))
     lines = spark.createDataFrame(
         [(n, i + 1, line) for n in ("orders_20240101_a.csv", "orders_20240102_b.csv") for i, line in enumerate(FILES[n])],
         "source_file string, line_no int, raw_line binary",
