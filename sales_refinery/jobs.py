@@ -581,6 +581,11 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------------
 
 
+def _stream_path(tables_dir: str, name: str) -> str:
+    """Where a stream finds a table: a pattern, because file streams take no single file's path."""
+    return _table_path(tables_dir, name) + "*"
+
+
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     """New output and checkpoint folders for one run of a stream, on the cluster's shared storage."""
     root = f"{checkpoint_root(spark)}/{name}-{run_id()}"
@@ -591,7 +596,7 @@ def bronze_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw history after a stream has appended every announced file once."""
     out, checkpoint = _stream_folders(spark, "append_once")
     history = load_bronze(spark, tables_dir)
-    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
     landed.start_append(arrivals, *read, history, out, checkpoint).awaitTermination()
     return landed.appended_history(spark, history, out)
@@ -601,7 +606,7 @@ def stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold after a stream has merged every announced file into the order groups it touches."""
     out, checkpoint = _stream_folders(spark, "gold_upsert")
     rules = load_rules(spark, tables_dir)
-    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
     query = gold_stream.start_gold_upsert(arrivals, *read, load_bronze(spark, tables_dir), rules, out, checkpoint)
     query.awaitTermination()
@@ -611,7 +616,7 @@ def stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_store_day_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily store revenue from the raw history read as a stream, late rows set aside."""
     out, checkpoint = _stream_folders(spark, "store_day")
-    raw = spark.readStream.schema(BRONZE_SCHEMA).parquet(_table_path(tables_dir, "export_rows"))
+    raw = spark.readStream.schema(BRONZE_SCHEMA).parquet(_stream_path(tables_dir, "export_rows"))
     store_day.start_store_day(raw, out, checkpoint).awaitTermination()
     return store_day.store_day_totals(spark, out)
 
@@ -619,7 +624,7 @@ def stream_store_day_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_file_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals, files and landed lines per arrival day, from the arrival log read as a stream."""
     out, checkpoint = _stream_folders(spark, "file_monitor")
-    arrivals = landed.arrival_stream(spark, _table_path(tables_dir, "landing_files"))
+    arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     file_monitor.start_file_monitor(arrivals, out, checkpoint).awaitTermination()
     stats = file_monitor.line_stats(load(spark, tables_dir, "landing_lines"), load(spark, tables_dir, "landing_files"))
     return file_monitor.daily_monitor(spark, out, stats)
