@@ -25,6 +25,7 @@ from sales_refinery.operators import history as H
 from sales_refinery.operators import models as M
 from sales_refinery.operators import quality as Q
 from sales_refinery.operators import reports as P
+from sales_refinery.operators import revisions as V
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.retention import removable_folders
@@ -578,6 +579,31 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.compact_layer(spark, HISTORY_LAYER)
 
 
+# --- revisions ----------------------------------------------------------------------------
+
+
+def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue as it was known at each later month end, to see when a month is final."""
+    bronze = load_bronze(spark, tables_dir)
+    rows = brand_filter(to_silver(bronze, carry=("loaded_at",)))
+    return V.revenue_as_known(rows, bronze.agg(F.max("loaded_at")).first()[0])
+
+
+def alias_rule_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aliases proposed for store names that no rule covers, also published as ready-made rules."""
+    rules = load(spark, tables_dir, "alias_rules")
+    proposals = V.alias_proposals(brand_filter(silver_of(spark, tables_dir)), rules)
+    catalog.publish(V.rules_from_proposals(proposals, rules), "sales_proposed_alias_rules")
+    return proposals
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-delivered files compared line by line with what the raw history holds."""
+    return V.redelivery_changes(
+        load(spark, tables_dir, "landing_lines"), load(spark, tables_dir, "landing_files"), load_bronze(spark, tables_dir)
+    )
+
+
 # --- streams ------------------------------------------------------------------------------
 
 

@@ -618,3 +618,35 @@ WHERE created_at < TIMESTAMPTZ '2025-01-24 00:00:00+00'
       starts_with(rtrim(r.path, '/') || '/', f.folder || '/')
       OR starts_with(f.folder || '/', rtrim(r.path, '/') || '/')))
 """
+
+REVENUE_AS_KNOWN = f"""
+WITH {SILVER_ROWS},
+b AS (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month FROM silver
+      WHERE strpos(store_name, 'Lumar') > 0 AND sale_date IS NOT NULL),
+m AS (SELECT sale_month, unnest(generate_series(
+        date_trunc('month', min(loaded_at) AT TIME ZONE 'UTC'),
+        date_trunc('month', (SELECT max(loaded_at) AT TIME ZONE 'UTC' FROM export_rows)), INTERVAL 1 MONTH)) AS known_month
+      FROM b GROUP BY sale_month),
+k AS (SELECT m.sale_month, m.known_month, count(*) AS rows, CAST(sum(items_amount) AS DECIMAL(38,2)) AS revenue
+      FROM m JOIN b ON b.sale_month = m.sale_month AND b.loaded_at AT TIME ZONE 'UTC' < m.known_month + INTERVAL 1 MONTH
+      GROUP BY ALL),
+e AS (SELECT sale_month, arg_max(coalesce(revenue, 0), known_month) AS final FROM k GROUP BY sale_month)
+SELECT sale_month, CAST(known_month AS DATE) AS known_month, rows, revenue,
+       CASE WHEN final <> 0 THEN CAST(revenue AS DOUBLE) / CAST(final AS DOUBLE) END AS share
+FROM k JOIN e USING (sale_month)
+"""
+
+ALIAS_PROPOSALS = f"""
+WITH {SILVER_ROWS},
+brand AS (SELECT * FROM silver WHERE strpos(store_name, 'Lumar') > 0),
+{_ALIAS_KEYS},
+{_name_alias('brand')},
+u AS (SELECT store_name, count(*) AS rows FROM brand WHERE store_name NOT IN (SELECT store_name FROM name_alias) GROUP BY ALL),
+v AS (SELECT u.store_name, a.target, count(*) AS n
+      FROM u JOIN brand b ON b.store_id IN (SELECT store_id FROM brand x WHERE x.store_name = u.store_name AND x.store_id IS NOT NULL)
+      JOIN name_alias a ON a.store_name = b.store_name
+      GROUP BY ALL)
+SELECT u.store_name, u.rows, w.target, coalesce(w.n, 0) AS support, w.n / w.total AS share
+FROM u LEFT JOIN (SELECT *, sum(n) OVER (PARTITION BY store_name) AS total FROM v
+                  QUALIFY row_number() OVER (PARTITION BY store_name ORDER BY n DESC, target) = 1) w USING (store_name)
+"""
