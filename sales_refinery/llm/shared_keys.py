@@ -27,8 +27,8 @@ ALONE, FIRST, LATER = 0, 1, 2
 NO_ID = np.iinfo(np.int64).max  # documents without an id come after all others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Bytes of text whose 64-bit values are held at a time.
-SLICE = 1 << 20
+# Bytes of text whose 64-bit values are held at a time, to stay in a core's cache.
+SLICE = 1 << 16
 
 
 def partitions(df: DataFrame) -> int:

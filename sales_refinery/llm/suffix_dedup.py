@@ -47,7 +47,7 @@ PART = 16
 BETWEEN, END = 0xFF, 0xFE
 
 # Bytes of stretches sorted together, unless one shared part needs more.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 17
 
 STRETCHES = "grp int, bucket int, content binary, sizes binary, parts binary, docs binary"
 
