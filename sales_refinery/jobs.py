@@ -32,7 +32,9 @@ from sales_refinery.operators.retention import removable_folders
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
+from sales_refinery.plans.release import public_rows
 from sales_refinery.plans.silver import conform, to_silver
+from sales_refinery.plans.star import publish_star
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.session import checkpoint_root, layer_root, run_id, table_version
 from sales_refinery.sources import catalog
@@ -597,6 +599,18 @@ def alias_rule_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proposals
 
 
+def bi_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish gold as a star schema for BI tools; return the facts joined to their dimensions."""
+    totals = order_totals(brand_filter(silver_of(spark, tables_dir)))
+    return publish_star(totals, load_rules(spark, tables_dir), "sales_star")
+
+
+def public_sales_release(spark: SparkSession, tables_dir: str, secret: bytes) -> DataFrame:
+    """Publish gold for an open dashboard, ids and order numbers replaced by digests under ``secret``."""
+    totals = order_totals(brand_filter(silver_of(spark, tables_dir)))
+    return catalog.publish(public_rows(totals, load_rules(spark, tables_dir), secret), "sales_public")
+
+
 def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-delivered files compared line by line with what the raw history holds."""
     return V.redelivery_changes(

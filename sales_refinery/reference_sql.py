@@ -650,3 +650,12 @@ SELECT u.store_name, u.rows, w.target, coalesce(w.n, 0) AS support, w.n / w.tota
 FROM u LEFT JOIN (SELECT *, sum(n) OVER (PARTITION BY store_name) AS total FROM v
                   QUALIFY row_number() OVER (PARTITION BY store_name ORDER BY n DESC, target) = 1) w USING (store_name)
 """
+
+STAR_FACTS = f"""
+WITH {GOLD_ROWS}
+SELECT l.store_name, l.store_id, l.payment_method, l.cancel_reason, l.delivery_type, l.sales_channel,
+       l.sale_date, l.order_id, l.store_alias, l.region, coalesce(ac.category, 'Não Categoria') AS category,
+       CAST(l.revenue AS DECIMAL(20,2)) AS revenue, CAST(l.discount AS DECIMAL(20,2)) AS discount,
+       CAST(l.revenue - l.discount AS DECIMAL(21,2)) AS net_revenue
+FROM labelled l LEFT JOIN alias_category ac ON ac.store_alias = l.store_alias
+"""
