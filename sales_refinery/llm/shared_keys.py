@@ -6,7 +6,9 @@ document that holds it. A bucket sees every group's keys that fall into it and a
 order, whether another group holds the key too and whether it does so in an earlier document. However
 often a string occurs, a group sends it once, so no string can overload its bucket.
 
-There are as many groups and buckets as shuffle partitions, the setting that sizes tasks to data.
+The number of shuffle partitions, the setting that sizes tasks to data, decides how many groups and buckets
+there are: twice as many groups, because a group's arrays take several times the memory of its text, and
+half as many buckets, because keys are compact and every group sends each bucket a row.
 """
 
 from __future__ import annotations
@@ -35,9 +37,13 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(df: DataFrame) -> int:
+    return max(1, partitions(df) // 2)
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """``grp, doc_id, text`` with null texts empty; all rows of an id share a group."""
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(partitions(docs))).cast("int")
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(2 * partitions(docs))).cast("int")
     return docs.select(group.alias("grp"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -59,10 +65,13 @@ class Keys:
         self.order = np.argsort(bucket, kind="stable")
         self.buckets, self.starts = np.unique(bucket[self.order], return_index=True)
 
-    def ask(self, group: int, docs: np.ndarray) -> pa.Table:
-        """One row for each bucket; ``docs`` holds the document of every string."""
+    def ask(self, group: int, docs: np.ndarray | None = None) -> pa.Table:
+        """One row for each bucket. ``docs`` holds the document of every string; without it the answers
+        tell only whether a key is shared."""
         keys = np.split(self.unique[self.order], self.starts[1:]) if len(self.starts) else []
-        first = np.split(docs[self.first[self.order]], self.starts[1:]) if len(self.starts) else []
+        first = [np.empty(0)] * len(keys)
+        if docs is not None and keys:
+            first = np.split(docs[self.first[self.order]], self.starts[1:])
         return pa.table(
             {
                 "grp": pa.array([group] * len(keys), pa.int32()),
@@ -87,7 +96,7 @@ def answer(asked: DataFrame, step: int) -> DataFrame:
     def answered(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(k, "<u8") for k in table["keys"].to_pylist()]
         keys, docs = np.concatenate(parts), np.frombuffer(b"".join(table["docs"].to_pylist()), "<i8")
-        order = np.lexsort((docs, keys))
+        order = np.lexsort((docs, keys)) if len(docs) else np.argsort(keys)
         ranked = keys[order]
         same = ranked[1:] == ranked[:-1]
         codes = np.zeros(len(keys), dtype=np.uint8)

@@ -19,12 +19,12 @@ from .shared_keys import (
     LATER,
     Keys,
     answer,
+    bucket_count,
     cover,
     document_ids,
     group_documents,
     hash_spans,
     in_order,
-    partitions,
     rolling,
     scramble,
     text_bytes,
@@ -94,14 +94,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ordered by their text; those without an id come last. Other columns are ignored; an empty table
     gives an empty result. ``length`` must be at least 13. Runs are compared by 64-bit hashes.
     """
-    buckets = partitions(docs)
+    buckets = bucket_count(docs)
     grouped = group_documents(docs)
 
     def ask_anchors(group: pa.Table) -> pa.Table:
         number, group = group["grp"][0].as_py(), in_order(group)
-        words = Words(group)
-        at, hashes = anchors(words, length)
-        return Keys(hashes, buckets).ask(number, document_ids(group)[words.doc[at]])
+        return Keys(anchors(Words(group), length)[1], buckets).ask(number)
 
     def ask_passages(group: pa.Table, answers: pa.Table) -> pa.Table:
         number, group = group["grp"][0].as_py(), in_order(group)

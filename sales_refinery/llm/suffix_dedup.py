@@ -27,13 +27,13 @@ from .shared_keys import (
     SLICE,
     Keys,
     answer,
+    bucket_count,
     byte_values,
     cover,
     document_ids,
     group_documents,
     hash_spans,
     in_order,
-    partitions,
     rolling,
     scramble,
     text_bytes,
@@ -182,7 +182,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     for each input row. Null texts count as empty. Other columns are ignored; an empty table gives an
     empty result. ``length`` must be at least 16. Whole copies are recognised by 64-bit hashes.
     """
-    buckets = partitions(docs)
+    buckets = bucket_count(docs)
     grouped = group_documents(docs)
 
     def shared_stretches(group: pa.Table, answers: pa.Table) -> tuple[Stretches, Keys]:
@@ -192,7 +192,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def ask_parts(group: pa.Table) -> pa.Table:
         stretches = Stretches(in_order(group), length)
-        return Keys(stretches.parts, buckets).ask(group["grp"][0].as_py(), stretches.ids)
+        return Keys(stretches.parts, buckets).ask(group["grp"][0].as_py())
 
     def ask_copies(group: pa.Table, answers: pa.Table) -> pa.Table:
         stretches, keys = shared_stretches(in_order(group), answers)
