@@ -31,7 +31,7 @@ FILTERS = 16  # of each width
 SAMPLE_PER_LANGUAGE = 1_000
 
 # Windows scored at once; bounds the memory that one very long text takes.
-CHUNK = 64
+CHUNK = 32
 
 
 class ByteNetwork:
@@ -60,12 +60,14 @@ class ByteNetwork:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
-    def byte_pair_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """All filters' responses to the first two bytes and to the next two, by byte pair."""
-        first = [(t[0][:, None] + t[1][None]).reshape(65_536, FILTERS) for t in self.taps]
-        third, wide = self.taps[1][2], self.taps[2]
-        after = [np.repeat(third, 256, axis=0), (wide[2][:, None] + wide[3][None]).reshape(65_536, FILTERS)]
-        return np.concatenate(first, axis=1), np.concatenate(after, axis=1)
+    def tables(self) -> list[np.ndarray]:
+        """Filters' responses as look-ups: to two bytes at once, and to the third or last two."""
+
+        def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (a[:, None] + b[None]).reshape(65_536, FILTERS)
+
+        two, three, four = self.taps
+        return [pair(*two), pair(*three[:2]), three[2], pair(*four[:2]), pair(*four[2:])]
 
 
 def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 8, seed: int = 7) -> ByteNetwork:
@@ -146,7 +148,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         net = shared.value
-        first, after = net.byte_pair_tables()
+        tables = net.tables()
         for texts in batches:
             rows = []
             for text in texts:
@@ -155,7 +157,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
                     continue
                 windows, total = split_windows(text.encode()), 0.0
                 for start in range(0, len(windows), CHUNK):
-                    total += net.classify(_pool(windows[start : start + CHUNK], first, after)).sum(axis=0, dtype=float)
+                    total += net.classify(_pool(windows[start : start + CHUNK], tables)).sum(axis=0, dtype=float)
                 best = int(np.argmax(total))
                 rows.append((net.languages[best], min(1.0, float(total[best]) / len(windows))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
@@ -165,11 +167,13 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     return docs.select(row.alias("row"), predicted(readable).alias("found")).select("row.*", "found.*")
 
 
-def _pool(windows: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Each filter's maximum over each window, by two table look-ups for each byte pair."""
-    pairs = (windows[:, :-1].astype(np.int32) << 8) | windows[:, 1:]
-    start = first[pairs]
-    pooled = start[:, :, :FILTERS].max(axis=1)
-    third = (start[:, :-1, FILTERS : 2 * FILTERS] + after[:, :FILTERS][windows[:, 2:].astype(np.int32) << 8]).max(axis=1)
-    wide = (start[:, :-2, 2 * FILTERS :] + after[:, FILTERS:][pairs[:, 2:]]).max(axis=1)
-    return np.concatenate((pooled, third, wide), axis=1)
+def _pool(windows: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """Each filter's maximum over each window. Positions come first, so that maxima run over whole rows."""
+    two, three, third, four, last = tables
+    content = windows.T
+    pairs = (content[:-1].astype(np.int32) << 8) | content[1:]
+    wide = three.take(pairs[:-1], axis=0)
+    wide += third.take(content[2:], axis=0)
+    wider = four.take(pairs[:-2], axis=0)
+    wider += last.take(pairs[2:], axis=0)
+    return np.concatenate([r.max(axis=0) for r in (two.take(pairs, axis=0), wide, wider)], axis=1)

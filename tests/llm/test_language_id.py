@@ -49,4 +49,4 @@ def test_table_lookups_equal_the_convolution():
     net = language_id.ByteNetwork(["a", "b"])
     windows = np.random.default_rng(0).integers(0, 256, (5, language_id.WINDOW), dtype=np.uint8)
     pooled = np.concatenate([r.max(axis=1) for r in net.responses(windows)], axis=1)
-    assert np.allclose(language_id._pool(windows, *net.byte_pair_tables()), pooled, atol=1e-5)
+    assert np.allclose(language_id._pool(windows, net.tables()), pooled, atol=1e-5)
