@@ -32,16 +32,27 @@ FORMS = (
 
 
 class CharacterClass(NamedTuple):
-    """Runs of ``characters`` are candidates; ``limit`` is in bits for each character of a window."""
+    """Runs of ``characters`` that match ``mixed`` are candidates; ``limit`` is in bits for each character of a window."""
 
     characters: str
     limit: float
-
-
-# Twenty random hexadecimal digits have about 3.4 bits each, twenty random base-64 characters 4.1;
-# words stay below 3.7. Candidates need a letter and a digit, which long words and numbers lack.
-CLASSES = (CharacterClass("0-9A-Fa-f", 3.0), CharacterClass("0-9A-Za-z+/_=-", 3.9))
+    mixed: str = "[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
+
+
+# The fewer characters a key draws from, the fewer bits twenty of them have: about 3.4 each for
+# hexadecimal digits, 3.8 for letters of one case with digits, 4.0 for both cases and 4.1 for base 64.
+# Candidates need a letter and a digit, which long words and numbers lack. Words reach the limits for
+# letters with digits, so there a digit must stand between letters, not in a number before or after a word.
+INSIDE = "[A-Za-z][0-9]+[A-Za-z]"
+CLASSES = (
+    CharacterClass("0-9A-Fa-f", 3.0),
+    CharacterClass("0-9a-z", 3.4, INSIDE),
+    CharacterClass("0-9A-Z", 3.4, INSIDE),
+    CharacterClass("0-9A-Za-z", 3.6, INSIDE),
+    CharacterClass("0-9A-Za-z+/_=-", 3.9),
+)
 WINDOW = 20
+LONG_RUN = f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"
 
 # Digests of empty input (MD5, SHA-1, SHA-256), alphabets and sample names are public, not secret.
 ALLOWED = (
@@ -119,11 +130,10 @@ def random_runs(text: Column, kind: CharacterClass, place: int, allowed: tuple[s
     """Spans of the runs of one character class that look random and are not on the allow-list."""
 
     def looks_random(run: Column) -> Column:
-        mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
         listed = F.lit(False)
         for word in allowed:
             listed = listed | F.contains(F.lower(run), F.lit(word))
-        return mixed & ~listed & (highest_entropy(run) >= kind.limit)
+        return run.rlike(kind.mixed) & ~listed & (highest_entropy(run) >= kind.limit)
 
     return matches(text, Form("entropy", f"[{kind.characters}]{{{WINDOW},}}"), place, looks_random)
 
@@ -131,15 +141,18 @@ def random_runs(text: Column, kind: CharacterClass, place: int, allowed: tuple[s
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: spans ``start, place, end`` of each text, sorted.
 
-    ``place`` counts the forms in order; the last one stands for runs of high entropy, listed only
-    where no span of a known form overlaps them. A null text has none. A column ``secrets`` is replaced.
+    ``place`` counts the forms in order; the last one stands for runs of high entropy, the widest of
+    those within each other, listed only where no span of a known form overlaps them. A null text has none. A column ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(matches(text, form, place) for place, form in enumerate(FORMS)))
     random = F.array_distinct(F.concat(*(random_runs(text, kind, len(FORMS), allowed) for kind in CLASSES)))
+    # Every class lies within the last one; one search spares most texts the others.
+    random = F.when(text.rlike(LONG_RUN), random).otherwise(F.array().cast(f"array<{SPAN}>"))
+    wider = F.filter("random", lambda r: ~F.exists("random", lambda o: (o != r) & (o["start"] <= r["start"]) & (r["end"] <= o["end"])))
     row = F.struct(*(c for c in docs.columns if c.lower() != "secrets"))
     found = docs.select(row.alias("row"), known.alias("known"), random.alias("random"))
-    apart = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    apart = F.filter(wider, lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
     return found.select("row.*", F.array_sort(F.concat("known", apart)).alias("secrets"))
 
 
