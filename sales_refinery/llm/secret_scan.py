@@ -142,7 +142,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     """``docs`` with ``secrets``: spans ``start, place, end`` of each text, sorted.
 
     ``place`` counts the forms in order; the last one stands for runs of high entropy, the widest of
-    those within each other, listed only where no span of a known form overlaps them. A null text has none. A column ``secrets`` is replaced.
+    those within each other, listed unless a span of a known form covers them whole. A null text has none. A column ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(matches(text, form, place) for place, form in enumerate(FORMS)))
@@ -152,7 +152,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     wider = F.filter("random", lambda r: ~F.exists("random", lambda o: (o != r) & (o["start"] <= r["start"]) & (r["end"] <= o["end"])))
     row = F.struct(*(c for c in docs.columns if c.lower() != "secrets"))
     found = docs.select(row.alias("row"), known.alias("known"), random.alias("random"))
-    apart = F.filter(wider, lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    apart = F.filter(wider, lambda r: ~F.exists("known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     return found.select("row.*", F.array_sort(F.concat("known", apart)).alias("secrets"))
 
 
