@@ -3,12 +3,13 @@
 Three patterns find credentials by their form. Besides, every long run of one character class is a
 candidate: a window slides over it and keeps the Shannon entropy of its characters by incremental
 counts, one character entering and one leaving at each step. A candidate with a window above its
-class's limit is reported, unless an allow-list names it. Everything runs as DataFrame expressions.
+class's limit is reported. Words of an allow-list count as gaps between runs. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +55,8 @@ CLASSES = (
 WINDOW = 20
 LONG_RUN = f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"
 
-# Digests of empty input (MD5, SHA-1, SHA-256), alphabets and sample names are public, not secret.
+# Digests of empty input (MD5, SHA-1, SHA-256), alphabets, sample names and the sample key of a cloud
+# provider's manual are public, not secret.
 ALLOWED = (
     "d41d8cd98f00b204e9800998ecf8427e",
     "da39a3ee5e6b4b0d3255bfef95601890afd80709",
@@ -62,6 +64,7 @@ ALLOWED = (
     "0123456789abcdef",
     "abcdefghijklmnopqrstuvwxyz",
     "example",
+    "wjalrxutnfemi/k7mdeng/bpxrficyexamplekey",
 )
 
 SPAN = "struct<start:int,place:int,end:int>"
@@ -126,18 +129,22 @@ def highest_entropy(run: Column, window: int = WINDOW) -> Column:
     return F.aggregate(steps, first, step, lambda state: math.log2(window) - state["lowest"] / window)
 
 
-def random_runs(text: Column, kind: CharacterClass, place: int, allowed: tuple[str, ...]) -> Column:
-    """Spans of the runs of one character class that look random and are not on the allow-list."""
+def random_runs(text: Column, kind: CharacterClass, place: int) -> Column:
+    """Spans of the runs of one character class that look random."""
 
     def looks_random(run: Column) -> Column:
-        listed = F.lit(False)
-        for word in allowed:
-            listed = listed | F.contains(F.lower(run), F.lit(word))
-        return run.rlike(kind.mixed) & ~listed & (highest_entropy(run) >= kind.limit)
+        return run.rlike(kind.mixed) & (highest_entropy(run) >= kind.limit)
 
     return matches(text, Form("entropy", f"[{kind.characters}]{{{WINDOW},}}"), place, looks_random)
 
 
+def blank_words(text: Column, words: tuple[str, ...]) -> Column:
+    """``text`` with as many spaces in place of each of ``words``, in any case, longest words first."""
+    for word in sorted(words, key=len, reverse=True):
+        text = F.regexp_replace(text, f"(?i){re.escape(word)}", " " * len(word))
+    return text
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: spans ``start, place, end`` of each text, sorted.
 
@@ -146,7 +153,12 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*(matches(text, form, place) for place, form in enumerate(FORMS)))
-    random = F.array_distinct(F.concat(*(random_runs(text, kind, len(FORMS), allowed) for kind in CLASSES)))
+
+    def all_runs(text: Column) -> Column:
+        return F.array_distinct(F.concat(*(random_runs(text, kind, len(FORMS)) for kind in CLASSES)))
+
+    # As the element of an array, the text is blanked once for all classes.
+    random = F.flatten(F.transform(F.array(blank_words(text, allowed)), all_runs))
     # Every class lies within the last one; one search spares most texts the others.
     random = F.when(text.rlike(LONG_RUN), random).otherwise(F.array().cast(f"array<{SPAN}>"))
     wider = F.filter("random", lambda r: ~F.exists("random", lambda o: (o != r) & (o["start"] <= r["start"]) & (r["end"] <= o["end"])))
