@@ -484,17 +484,17 @@ def _stored_under(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 def append_landed(spark: SparkSession, tables_dir: str) -> tuple[str, dict[int, str]]:
-    """Append the rows of files that the stored history lacks, as one new part.
+    """Append the landed rows that the stored history lacks, as one new part.
 
-    The history is the raw history table, never rewritten, and the parts appended by earlier runs.
-    Returns the folder of the stored state and the parts; without new files nothing is written.
+    The history is the raw history table, never rewritten, and the parts appended by earlier runs. Files
+    of the table are skipped; of files in the parts, lines that landed later are appended.
+    Returns the folder of the stored state and the parts; without new rows nothing is written.
     """
     root, columns = _stored_under(spark, tables_dir, "refresh"), [f.name for f in BRONZE_SCHEMA.fields]
     parts = committed_parts(spark, f"{root}/history", "batch")
-    known = load_bronze(spark, tables_dir).select("source_file")
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), load_bronze(spark, tables_dir))
     if parts:
-        known = known.union(spark.read.parquet(*parts.values()).select("source_file"))
-    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), known)
+        lines = L.missing_lines(lines, spark.read.parquet(*parts.values()))
     rows, _ = L.parse_landed(lines, load(spark, tables_dir, "landing_files"))
     if not rows.isEmpty():
         number = max(parts, default=0) + 1

@@ -1,9 +1,10 @@
 """Append newly landed export files to the raw history exactly once, as a stream.
 
 The arrival log is the stream: each row announces a file whose lines lie in the landing table. A
-micro-batch takes all new arrivals, however many, and parses the announced files whole, like
-``sources.landing.parse_landed``. Files loaded before, or already in the history, are skipped. Files
-whose header hasn't landed yet are kept waiting and tried again with the next arrivals.
+micro-batch takes all new arrivals, however many, and parses what has landed of the announced files,
+like ``sources.landing.parse_landed``. Files of the history before the stream are skipped. All others are
+looked at again with the next arrivals, as more of their lines may have landed: lines loaded before are
+skipped, and a file whose header hasn't landed yet waits.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.schema import BRONZE_SCHEMA
-from sales_refinery.sources.landing import distinct_lines, parse_landed
+from sales_refinery.sources.landing import distinct_lines, missing_lines, parse_landed
 from sales_refinery.streaming.state import latest_version, read_parts, read_version, write_part
 
 ARRIVALS_SCHEMA = T.StructType(
@@ -39,6 +40,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+LINES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
 SEED = -1
 
 
@@ -57,22 +59,21 @@ def seed_loaded_files(history: DataFrame, out_dir: str) -> None:
 
 
 def announced_lines(batch: DataFrame, landing_lines: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Lines and names of the files to load: announced now or still waiting, and not loaded before."""
+    """Lines to load, with their files' headers, and names of all files announced so far that the first history lacks."""
     spark = batch.sparkSession
     loaded = read_version(spark, f"{out_dir}/loaded_files", FILES_SCHEMA, before=batch_id)
     waiting = read_version(spark, f"{out_dir}/waiting_files", FILES_SCHEMA, before=batch_id)
     names = batch.select("source_file").union(waiting).distinct().join(loaded, "source_file", "left_anti")
     headed = landing_lines.where("line_no = 1").select("source_file").distinct().join(names, "source_file", "left_semi")
-    return distinct_lines(landing_lines).join(headed, "source_file", "left_semi"), names
+    lines = distinct_lines(landing_lines).join(headed, "source_file", "left_semi")
+    return missing_lines(lines, read_parts(spark, f"{out_dir}/loaded_lines", LINES_SCHEMA, before=batch_id)), names
 
 
 def record_files(lines: DataFrame, names: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Store which files are loaded after this batch and which still wait for their lines."""
-    spark = lines.sparkSession
-    now = lines.select("source_file").distinct()
-    loaded = read_version(spark, f"{out_dir}/loaded_files", FILES_SCHEMA, before=batch_id)
-    write_part(names.join(now, "source_file", "left_anti"), f"{out_dir}/waiting_files", "v", batch_id)
-    write_part(loaded.union(now), f"{out_dir}/loaded_files", "v", batch_id)
+    """Store which lines this batch loaded and which files may still get lines."""
+    loaded = lines.where("line_no > 1").select("source_file", F.col("line_no").cast("int").alias("line_no"))
+    write_part(names, f"{out_dir}/waiting_files", "v", batch_id)
+    write_part(loaded, f"{out_dir}/loaded_lines", "batch", batch_id)
 
 
 def start_append(

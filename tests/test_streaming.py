@@ -141,6 +141,40 @@ def test_append_once_survives_restarts_and_replays(spark):
     assert content() == expected(first, second, third)
 
 
+def test_lines_landing_after_their_file_was_loaded(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, log = os.path.join(work, "landing"), os.path.join(work, "log")
+    history, names = _history(spark), sorted(FILES)
+    rules = {
+        "alias": spark.createDataFrame([], "priority int, source string, target string, match string"),
+        "region": spark.createDataFrame([(1, 10, "BA")], "priority int, store_id bigint, region string"),
+        "category": spark.createDataFrame([], "priority int, keyword string, category string"),
+    }
+    read = (lambda: spark.read.parquet(landing)), (lambda: spark.read.parquet(log))
+
+    def run():
+        rows, gold = (landed.arrival_stream(spark, log) for _ in range(2))
+        _run(landed.start_append(rows, *read, history, f"{work}/rows", f"{work}/rows-chk"))
+        _run(gold_stream.start_gold_upsert(gold, *read, history, rules, f"{work}/gold", f"{work}/gold-chk"))
+
+    _land(landing, 0, names[0], slice(0, 2))
+    _announce(log, 0, names[0])
+    run()
+    _land(landing, 1, names[0], slice(1, None))
+    _land(landing, 2, names[1])
+    _announce(log, 1, names[1])
+    for _ in range(2):
+        run()
+        new = _expected_rows(spark, names[:2]).withColumn("loaded_at", F.lit(T0))
+        full = history.unionByName(new.select(*history.columns))
+        appended = landed.appended_history(spark, history, f"{work}/rows")
+        assert_same_rows(appended.drop("loaded_at").collect(), full.drop("loaded_at").collect())
+        assert [r["line_no"] for r in landed.quarantined_lines(spark, f"{work}/rows").collect()] == [4]
+        assert_same_rows(gold_stream.current_gold(spark, rules, f"{work}/gold").collect(), to_gold(to_silver(full), rules).collect())
+        _forget_last_commit(f"{work}/rows-chk")
+        _forget_last_commit(f"{work}/gold-chk")
+
+
 def test_gold_upsert_equals_rebuild(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, log, out, chk = (os.path.join(work, p) for p in ("landing", "log", "out", "chk"))
