@@ -7,7 +7,8 @@ by the same rule, every shard of a source its quota. Within a shard the blocks a
 source's documents in seeded order, starting again from the first when the documents run out.
 
 Shards hold about the same number of words whatever the corpus, so no window or join ever needs a
-whole source in one task. Everything runs as DataFrame operations.
+whole large source in one task. A small source stays in one shard, as blocks can't be shared among
+shards of a few words each. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from sales_refinery.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Words in a block, and about how many words a shard holds over all sources.
+# Words in a block, and about how many words of its source a shard holds.
 BLOCK_WORDS = 64
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 200_000
 
 
 def apportion(claims: DataFrame, groups: list[str], weight: str, seats: str, ties: list[str]) -> DataFrame:
@@ -88,8 +89,12 @@ def mix_sources(
     # Texts are read once; what follows needs only ids and sizes.
     sized = docs.select("doc_id", "source", size.alias("size")).checkpoint()
     total = sized.agg(F.sum("size")).first()[0] or 0
-    shards = total // shard_words + 1
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    shards = sized.groupBy(F.col("source").alias("_source")).agg(F.expr(f"sum(size) div {shard_words} + 1").alias("_shards"))
+    sized = (
+        sized.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "_shards"))
+        .drop("_source", "_shards")
+    )
 
     held = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     sources = held.groupBy("source").agg(F.sum("shard_size").alias("source_size"))

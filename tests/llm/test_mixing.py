@@ -61,6 +61,13 @@ def test_odd_sources_and_texts(spark, shard_words):
     assert {r.taken for r in mixing.mix_sources(table.where("doc_id in (2000, 2001)")).collect()} == {0}
 
 
+def test_small_source_of_short_texts_in_a_large_corpus(spark):
+    docs = [(i, "w " * 500, "big") for i in range(400)] + [(1_000 + i, "w " * 10, "small") for i in range(150)]
+    mix = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"), shard_words=2_000)
+    small = mix.where("doc_id >= 1000").selectExpr("sum(taken) taken", "max(target) target", "count_if(taken = 0) missed").first()
+    assert abs(small.taken - small.target) <= 64 and small.missed <= 3
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     for weights, seats in (([53, 24, 23], 7), ([1, 1, 1, 97], 10), ([0, 5, 5], 3), ([600, 6, 6, 6, 6, 6, 6, 6, 6, 6], 20)):
         held = [0] * len(weights)
