@@ -16,15 +16,21 @@ from sales_refinery.llm import byte_bpe, language_id, mixing, secret_scan, simha
 from sales_refinery.llm.queries import tokenizer_file
 from sales_refinery.session import checkpoint_root
 
+# Score from which a predicted language replaces a label that differs.
+CONFIDENT = 0.95
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language (null texts and texts without a letter) and fill in ``lang``.
+    """Drop documents in no language (null texts and texts without a letter), fill in and correct ``lang``.
 
-    The network learns from the labels that are there; a document without one gets its prediction.
+    The network learns from the labels that are there. A document gets its prediction if it has no label,
+    or if the prediction's score is at least ``CONFIDENT``; otherwise it keeps its label.
     """
     found = language_id.identify(docs.select("text", F.struct("*").alias("row")), language_id.fit_languages(docs))
     kept = found.where(~F.col("lang_pred").eqNullSafe(language_id.UNDETERMINED))
-    return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
+    sure = F.col("lang_pred").isNotNull() & (F.col("score") >= CONFIDENT)
+    lang = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("row.lang", "lang_pred"))
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_stages_keep_columns_and_do_their_work(spark, scale):
     assert tokens(spark, mixed, folder).count() == mixed.count() > 0
 
 
+def test_confident_predictions_correct_labels(spark):
+    # Invented words of two made-up languages; the last two documents have the other one's label or none.
+    first, second = "zog bim zog kal " * 5, "ülø çéé ñandø ülø " * 5
+    rows = [(i, f"{first}{i}", "xa") for i in range(100)] + [(i, f"{second}{i}", "xb") for i in range(100, 200)]
+    docs = spark.createDataFrame([*rows, (200, first, "xb"), (201, second, None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {200: "xa", 201: "xb"}
+
+
 def test_odd_rows_and_extra_columns(spark):
     long = "long text " * 20_000
     rows = [
