@@ -112,8 +112,8 @@ def split_windows(content: bytes) -> np.ndarray:
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
     """Train on ``text`` and non-null ``lang`` of ``labelled``; None if it has no such row.
 
-    Of each language at most ``per_language`` documents are drawn, by a hash of their text, and of
-    each one window at a hashed position; only these bytes reach the driver.
+    Of each language at most ``per_language`` different texts are drawn, by their hash, and of each
+    one window at a hashed position; only these bytes reach the driver.
     """
     content = F.col("text").cast("binary")
     spare = F.greatest(F.length(content) - WINDOW, F.lit(0)) + 1
@@ -121,6 +121,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .select("lang", F.xxhash64("text").alias("draw"), content.alias("content"), spare.alias("spare"))
         .select("lang", "draw", F.expr(f"substring(content, cast(pmod(draw, spare) as int) + 1, {WINDOW})").alias("bytes"))
+        .distinct()  # copies of a text share hash and window, and would fill the sample together
         .withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("draw", "bytes")))
         .where(F.col("rank") <= per_language)
         .toPandas()

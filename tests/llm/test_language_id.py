@@ -37,6 +37,13 @@ def test_odd_texts_have_a_defined_language(spark):
     assert language_id.identify(nothing, language_id.fit_languages(docs)).count() == 0
 
 
+def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda windows, labels, languages: windows)
+    texts = [f"text {i}" for i in range(20) for _ in range(30)]
+    windows = language_id.fit_languages(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"), 15)
+    assert len({bytes(w) for w in windows}) == len(windows) == 15
+
+
 def test_windows_cover_every_filter_position():
     for n in (0, 1, 255, 256, 257, 509, 510, 5_000):
         content = bytes(np.random.default_rng(n).integers(33, 127, n, dtype=np.uint8))
