@@ -14,12 +14,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SETTLED = "\x00-\u0557\u2000-\u203a\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5"
 
 _split = regex.compile(PATTERN).findall
-_unsettled = regex.compile(f"[^{SETTLED}]").search
+unsettled = regex.compile(f"[^{SETTLED}]").search
 _library_split = pre_tokenizers.Split(Regex(PATTERN), "isolated")
 
 
 def split_pretokens(text: str) -> list[str]:
     """Pre-tokens of ``text`` in order; joined together they are ``text`` again."""
-    if _unsettled(text):
+    if unsettled(text):
         return [piece for piece, _ in _library_split.pre_tokenize_str(text)]
     return _split(text)

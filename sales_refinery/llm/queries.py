@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_topk, language_id, mixing, neighbours, secret_scan, simhash, substring_dedup, suffix_dedup
+from . import byte_bpe, exact_topk, language_id, mixing, neighbours, packing, secret_scan, simhash, substring_dedup, suffix_dedup
 from . import token_counts as tokens
 
 
@@ -77,3 +77,9 @@ def earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that an earlier one holds in the same order, and a digest of the rest."""
     found = suffix_dedup.remove_earlier_strings(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode())
