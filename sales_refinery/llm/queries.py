@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_topk, language_id, mixing, neighbours, packing, secret_scan, simhash, substring_dedup, suffix_dedup
+from . import (
+    byte_bpe,
+    exact_topk,
+    importance,
+    language_id,
+    mixing,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from . import token_counts as tokens
 
 
@@ -83,3 +95,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode())
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
