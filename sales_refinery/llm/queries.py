@@ -17,6 +17,7 @@ from . import (
     packing,
     secret_scan,
     simhash,
+    spelling,
     substring_dedup,
     suffix_dedup,
 )
@@ -100,3 +101,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
     return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words of the documents with their near spellings, after one slip in 97 words."""
+    return spelling.group_spellings(read_table(spark, tables_dir, "documents"), slip=97)
