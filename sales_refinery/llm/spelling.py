@@ -11,14 +11,17 @@ they meet by those instead.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sales_refinery.session import checkpoint_root
 
@@ -115,19 +118,29 @@ def keyed(vocabulary: DataFrame, symbols: int, near: bool) -> DataFrame:
     return short.mapInArrow(expanded, "word string, n long, key long")
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    """Whether ``a`` and ``b`` are equal or one inserted, deleted or replaced letter apart, in linear time."""
+    at = len(os.path.commonprefix([a, b]))
+    return a[at + 1 :] in (b[at:], b[at + 1 :]) or a[at:] == b[at + 1 :]
+
+
+@F.pandas_udf(T.BooleanType())
+def long_words_near(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([within_one_edit(a, b) for a, b in zip(left, right)], dtype=bool)
+
+
 def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
     """``word, n, near, near_n``: each word of ``vocabulary`` with itself and all words one edit away."""
     side = ["key", F.col("word").alias("near"), F.col("n").alias("near_n")]
-    apart = F.levenshtein("word", "near", 1)
     columns = ["word", "n", "near", "near_n"]
     short = keyed(vocabulary, symbols, near=True).join(keyed(vocabulary, symbols, near=False).select(*side), "key")
 
     half = LONG_WORD // 2
     ends = F.array(F.concat(F.lit("<"), F.left("word", F.lit(half))), F.concat(F.lit(">"), F.right("word", F.lit(half))))
     long = vocabulary.where(F.length("word") >= LONG_WORD).withColumn("key", F.explode(ends))
-    long = long.join(long.select(*side), "key").where(apart >= 0).select(*columns)
+    long = long.join(long.select(*side), "key").where(long_words_near("word", "near")).select(*columns)
     # Words of exactly that length meet both ways, and long ones by both ends.
-    both = short.where(apart >= 0).select(*columns)
+    both = short.where(F.levenshtein("word", "near", 1) >= 0).select(*columns)
     return both.where(F.length("word") < LONG_WORD).union(both.where(F.length("word") == LONG_WORD).union(long).distinct())
 
 

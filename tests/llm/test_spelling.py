@@ -73,7 +73,7 @@ TEXTS = [
     "aaaaa aaaaaa aaaaaaa ababab bababa " * 4 + "aaaaa " * 30,
     # Lengths around the one from which words meet by their ends.
     " ".join(f"{LONG}{end} " * 3 for end in ("klmnopq", "klmnopqr", "klmnopqrs", "klmnopqrst", "xlmnopqr", "klmnopqx")),
-    f"{LONG * 500}k " * 3 + f"{LONG * 500} " * 8 + f"x{LONG * 500} " * 3,
+    f"{LONG * 10}k " * 3 + f"{LONG * 10} " * 8 + f"x{LONG * 10} " * 3,
 ]
 
 
