@@ -4,7 +4,8 @@ Targets say how many words the mix should take from each source. They are turned
 by Sainte-Laguë apportionment: each block goes to the claimant with the highest quotient of its
 weight and 1, 3, 5, ... for the blocks it already has. That gives every source its blocks and then,
 by the same rule, every shard of a source its quota. Within a shard the blocks are laid over the
-source's documents in seeded order, starting again from the first when the documents run out.
+source's documents in seeded order, starting again from the first when the documents run out. Blocks
+shrink with the smallest target, down to a word, so that a small source isn't rounded away.
 
 Shards hold about the same number of words whatever the corpus, so no window or join ever needs a
 whole large source in one task. A small source stays in one shard, as blocks can't be shared among
@@ -17,14 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from sales_refinery.session import checkpoint_root
+from sales_refinery.session import bounded_broadcast, checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Words in a block, and about how many words of its source a shard holds.
+# Most words in a block, and about how many words of its source a shard holds.
 BLOCK_WORDS = 64
 SHARD_WORDS = 200_000
 
+# Blocks are small enough for the smallest target to take this many.
+LEAST_BLOCKS = 16
+
 
 def apportion(claims: DataFrame, groups: list[str], weight: str, seats: str, ties: list[str]) -> DataFrame:
     """``claims`` with ``quota``: its group's ``seats`` shared in proportion to ``weight``.
@@ -91,7 +95,7 @@ def mix_sources(
     total = sized.agg(F.sum("size")).first()[0] or 0
     shards = sized.groupBy(F.col("source").alias("_source")).agg(F.expr(f"sum(size) div {shard_words} + 1").alias("_shards"))
     sized = (
-        sized.join(F.broadcast(shards), F.col("source").eqNullSafe(F.col("_source")))
+        sized.join(bounded_broadcast(shards)[0], F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "_shards"))
         .drop("_source", "_shards")
     )
@@ -100,14 +104,17 @@ def mix_sources(
     sources = held.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
     place = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())) - 1
     weights = F.element_at(F.array(*map(F.lit, cycle)), place % len(cycle) + 1)
-    targets = source_targets(sources, weights, most).withColumn("_blocks", F.lit(total // block_words))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(W.partitionBy())
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(smallest / LEAST_BLOCKS))).cast("long")
+    targets = source_targets(sources, weights, most).withColumn("_block", block)
+    targets = targets.withColumn("_blocks", F.expr(f"{total} div _block"))
     quotas = apportion(targets, [], "target", "_blocks", ["source"]).withColumnRenamed("quota", "blocks")
 
     same_source = held["source"].eqNullSafe(quotas["source"])
-    claims = held.join(quotas, same_source).select(held["*"], "source_size", "target", "blocks")
+    claims = held.join(quotas, same_source).select(held["*"], "source_size", "target", "_block", "blocks")
     quotas = apportion(claims, ["source"], "shard_size", "blocks", ["shard"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "source_size", "target",
-        F.least(F.col("quota") * block_words, most * F.col("shard_size")).alias("_words"), "shard_size",
+        F.least(F.col("quota") * F.col("_block"), most * F.col("shard_size")).alias("_words"), "shard_size",
     )
 
     order = W.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")

@@ -55,6 +55,13 @@ CLASSES = (
 WINDOW = 20
 LONG_RUN = f"[0-9A-Za-z+/_=-]{{{WINDOW},}}"
 
+# Long texts are scanned in parts of about this many characters, so the work grows with a text's length and not
+# with the square of its matches. Parts end where no secret can go on: at a character that no form or class holds,
+# or at a single space away from colons and equals signs.
+PART_LENGTH = 1_000
+PART_END = r"""[^0-9A-Za-z+/_.="':\x20-]|(?<![\x20:=])\x20(?![\x20:=])"""
+PART = f"(?s).{{{PART_LENGTH},}}?(?:{PART_END})|.+"
+
 # Digests of empty input (MD5, SHA-1, SHA-256), alphabets, sample names and the sample key of a cloud
 # provider's manual are public, not secret.
 ALLOWED = (
@@ -74,7 +81,7 @@ def matches(text: Column, form: Form, place: int, keep=None) -> Column:
     """Spans of the leftmost non-overlapping matches of ``form``, in code points, end exclusive.
 
     The text between matches and the matches themselves are walked together to find where each one
-    starts. ``keep`` is a further condition on the matched text.
+    starts. ``keep`` is a further condition on the matched text and its span.
     """
     parts = F.arrays_zip(
         F.split(text, form.pattern, -1).alias("gap"),
@@ -85,10 +92,10 @@ def matches(text: Column, form: Form, place: int, keep=None) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"))
         good = F.length(part["core"]) >= form.least
         if keep is not None:
-            good = good & keep(part["match"])
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"))
+            good = good & keep(part["match"], span)
         found = F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
@@ -129,11 +136,16 @@ def highest_entropy(run: Column, window: int = WINDOW) -> Column:
     return F.aggregate(steps, first, step, lambda state: math.log2(window) - state["lowest"] / window)
 
 
-def random_runs(text: Column, kind: CharacterClass, place: int) -> Column:
-    """Spans of the runs of one character class that look random."""
+def within_any(span: Column, others: Column) -> Column:
+    """Whether one of ``others`` covers ``span`` whole, ``span`` itself aside."""
+    return F.exists(others, lambda o: (o != span) & (o["start"] <= span["start"]) & (span["end"] <= o["end"]))
 
-    def looks_random(run: Column) -> Column:
-        return run.rlike(kind.mixed) & (highest_entropy(run) >= kind.limit)
+
+def random_runs(text: Column, kind: CharacterClass, place: int, known: Column) -> Column:
+    """Spans of the runs of one character class that look random and that no span of ``known`` covers."""
+
+    def looks_random(run: Column, span: Column) -> Column:
+        return run.rlike(kind.mixed) & ~within_any(span, known) & (highest_entropy(run) >= kind.limit)
 
     return matches(text, Form("entropy", f"[{kind.characters}]{{{WINDOW},}}"), place, looks_random)
 
@@ -145,27 +157,56 @@ def blank_words(text: Column, words: tuple[str, ...]) -> Column:
     return text
 
 
+def scan_parts(docs: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
+    """Columns ``row``, a struct of ``docs``, and ``parts``: each text in parts, with the ``secrets`` of each.
+
+    Spans count from the start of their part. A null text is one empty part.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def known(text: Column) -> Column:
+        return F.concat(*(matches(text, form, place) for place, form in enumerate(FORMS)))
+
+    def random(part: Column) -> Column:
+        def all_runs(text: Column) -> Column:
+            return F.array_distinct(F.concat(*(random_runs(text, kind, len(FORMS), part["known"]) for kind in CLASSES)))
+
+        # As the element of an array, the text is blanked once for all classes. Every class lies within
+        # the last one; one search spares most texts the others.
+        runs = F.flatten(F.transform(F.array(blank_words(part["text"], allowed)), all_runs))
+        return F.when(part["text"].rlike(LONG_RUN), runs).otherwise(none)
+
+    def secrets(part: Column) -> Column:
+        widest = F.filter(part["random"], lambda run: ~within_any(run, part["random"]))
+        return F.struct(part["text"].alias("text"), F.array_sort(F.concat(part["known"], widest)).alias("secrets"))
+
+    text = F.coalesce("text", F.lit(""))
+    texts = F.when(F.length(text) > PART_LENGTH, F.regexp_extract_all(text, F.lit(PART), F.lit(0))).otherwise(F.array(text))
+    cut = docs.select(F.struct(*docs.columns).alias("row"), texts.alias("text"))
+    found = cut.withColumn("known", F.transform("text", known))
+    found = found.withColumn("random", F.transform(F.arrays_zip("text", "known"), random))
+    return found.select("row", F.transform(F.arrays_zip("text", "known", "random"), secrets).alias("parts"))
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: spans ``start, place, end`` of each text, sorted.
 
     ``place`` counts the forms in order; the last one stands for runs of high entropy, the widest of
     those within each other, listed unless a span of a known form covers them whole. A null text has none. A column ``secrets`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = F.concat(*(matches(text, form, place) for place, form in enumerate(FORMS)))
 
-    def all_runs(text: Column) -> Column:
-        return F.array_distinct(F.concat(*(random_runs(text, kind, len(FORMS)) for kind in CLASSES)))
+    def step(state: Column, part: Column) -> Column:
+        def moved(span: Column) -> Column:
+            at = state["at"]
+            return F.struct((span["start"] + at).alias("start"), span["place"].alias("place"), (span["end"] + at).alias("end"))
+
+        more = F.concat(state["found"], F.transform(part["secrets"], moved))
+        found = F.when(F.size(part["secrets"]) > 0, more).otherwise(state["found"])
+        return F.struct((state["at"] + F.length(part["text"])).alias("at"), found.alias("found"))
 
-    # As the element of an array, the text is blanked once for all classes.
-    random = F.flatten(F.transform(F.array(blank_words(text, allowed)), all_runs))
-    # Every class lies within the last one; one search spares most texts the others.
-    random = F.when(text.rlike(LONG_RUN), random).otherwise(F.array().cast(f"array<{SPAN}>"))
-    wider = F.filter("random", lambda r: ~F.exists("random", lambda o: (o != r) & (o["start"] <= r["start"]) & (r["end"] <= o["end"])))
-    row = F.struct(*(c for c in docs.columns if c.lower() != "secrets"))
-    found = docs.select(row.alias("row"), known.alias("known"), random.alias("random"))
-    apart = F.filter(wider, lambda r: ~F.exists("known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
-    return found.select("row.*", F.array_sort(F.concat("known", apart)).alias("secrets"))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    scanned = scan_parts(docs.select(*(c for c in docs.columns if c.lower() != "secrets")), allowed)
+    return scanned.select("row.*", F.aggregate("parts", first, step, lambda state: state["found"]).alias("secrets"))
 
 
 def secret_report(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -196,15 +237,18 @@ def secret_report(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFr
 def mask_secrets(docs: DataFrame, mark: str = "[secret]", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans get one mark."""
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        text = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+    def masked(part: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            before = F.substring(part["text"], state["at"] + 1, span["start"] - state["at"])
+            text = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(
-        "secrets", first, step, lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text")))
-    )
-    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
-    found = find_secrets(docs.select("text", F.struct("*").alias("row")), allowed)
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        def finish(state: Column) -> Column:
+            return F.concat(state["text"], F.substring(part["text"], state["at"] + 1, F.length(part["text"])))
+
+        first = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        return F.aggregate(part["secrets"], first, step, finish)
+
+    text = F.when(F.exists("parts", lambda p: F.size(p["secrets"]) > 0), F.array_join(F.transform("parts", masked), ""))
+    text = F.coalesce(text, F.col("row.text"))
+    return scan_parts(docs, allowed).select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -76,3 +76,11 @@ def test_apportionment_gives_seats_to_the_highest_quotients(spark):
         claims = spark.createDataFrame([(i, float(w), seats) for i, w in enumerate(weights)], "id int, weight double, seats long")
         found = mixing.apportion(claims, [], "weight", "seats", ["id"]).orderBy("id").collect()
         assert [r.quota for r in found] == held
+
+
+@pytest.mark.parametrize("large", [10, 500, 300_000])
+def test_small_sources_get_their_share(spark, large):
+    docs = [(i, "w " * 10, "b") for i in range(3)] + [(9, "w " * 10, "c")] + [(10 + i, "w " * (large // 10), "a") for i in range(10)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    check(mixing.mix_sources(table), docs, near=2 if large < 1_000 else 4)
+    check(mixing.mix_sources(table.where("source != 'a'")), docs[:4], near=2)
