@@ -23,24 +23,27 @@ from sales_refinery.operators import approx as A
 from sales_refinery.operators import clusters as C
 from sales_refinery.operators import history as H
 from sales_refinery.operators import models as M
+from sales_refinery.operators import name_history as N
 from sales_refinery.operators import quality as Q
 from sales_refinery.operators import reports as P
 from sales_refinery.operators import revisions as V
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.retention import removable_folders
+from sales_refinery.operators.similar_names import similar_rules
 from sales_refinery.plans import incremental as I
+from sales_refinery.plans import kpi_summaries as K
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
 from sales_refinery.plans.release import public_rows
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.plans.star import publish_star
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
-from sales_refinery.session import checkpoint_root, layer_root, run_id, table_version
+from sales_refinery.session import layer_root, run_id, table_version
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
 from sales_refinery.sources.tables import load, load_bronze, load_rules
-from sales_refinery.streaming import file_monitor, gold_stream, landed, store_day
+from sales_refinery.streaming import completion, file_monitor, gold_stream, landed, store_day
 from sales_refinery.streaming.state import committed_parts, write_part
 
 BRONZE_LAYER = "sales_bronze"
@@ -358,6 +361,11 @@ def unmapped_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.predict_category(model, unmapped.select("store_name"))
 
 
+def kpi_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated orders and revenue quantiles per region over 1, 3 and 12 months, from stored daily summaries."""
+    return K.trailing_months(catalog.publish(K.daily_summaries(gold_of(spark, tables_dir)), "sales_daily_summaries"))
+
+
 # --- reports over silver and the raw history ----------------------------------------------
 
 
@@ -402,6 +410,19 @@ def store_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fuzzy_alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alias rules whose source nearly equals a brand store name that no rule covers."""
+    rules = load(spark, tables_dir, "alias_rules")
+    names = R.with_alias(brand_rows(spark, tables_dir).select("store_name").distinct(), rules, matched_col="_hit")
+    return similar_rules(names.where(~F.col("_hit")), rules)
+
+
+def store_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish from when to when each store carried which name; return the periods with their sales."""
+    days = N.store_days(silver_of(spark, tables_dir))
+    return N.sales_by_period(days, catalog.publish(N.name_periods(days), "sales_store_names"))
+
+
 def store_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ids grouped with every id and spelling linked to them through shared names."""
     return C.id_name_components(silver_of(spark, tables_dir))
@@ -500,11 +521,19 @@ def append_landed(spark: SparkSession, tables_dir: str) -> tuple[str, dict[int,
         number = max(parts, default=0) + 1
         rows = rows.withColumn("loaded_at", F.current_timestamp()).select(*columns)
         parts[number] = write_part(rows, f"{root}/history", "batch", number)
-    folders = [_table_path(tables_dir, "export_rows"), *(parts[n] for n in sorted(parts))]
-    catalog.point_layer_union(spark, HISTORY_LAYER, folders, columns)
+    _point_history(spark, tables_dir, root, parts)
     return root, parts
 
 
+def _point_history(spark: SparkSession, tables_dir: str, root: str, parts: dict[int, str]) -> list[str]:
+    """Let the history layer read the raw history, its merged parts and the parts added since; return the last."""
+    merged = committed_parts(spark, f"{root}/history", "upto")
+    added = [parts[n] for n in sorted(parts) if n > max(merged, default=0)]
+    folders = [_table_path(tables_dir, "export_rows"), *(merged[n] for n in sorted(merged)), *added]
+    catalog.point_layer_union(spark, HISTORY_LAYER, folders, [f.name for f in BRONZE_SCHEMA.fields])
+    return added
+
+
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly landed rows to the raw history and update only the gold groups they touch.
 
@@ -573,12 +602,17 @@ def order_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append newly landed rows to the raw history, then merge its appended parts into one folder.
+    """Append newly landed rows to the raw history, then merge the parts added since the last compaction.
 
-    The raw history table itself is never rewritten. Returns the whole history, rows unchanged.
+    Later refreshes read the merged folder in place of its parts. Neither the raw history table nor what was
+    merged before is rewritten. Returns the whole history, rows unchanged.
     """
-    append_landed(spark, tables_dir)
-    return catalog.compact_layer(spark, HISTORY_LAYER)
+    root, parts = append_landed(spark, tables_dir)
+    added = _point_history(spark, tables_dir, root, parts)
+    if len(added) > 1:
+        write_part(spark.read.parquet(*added).hint("rebalance"), f"{root}/history", "upto", max(parts))
+        _point_history(spark, tables_dir, root, parts)
+    return catalog.read_layer(spark, HISTORY_LAYER)
 
 
 # --- revisions ----------------------------------------------------------------------------
@@ -626,15 +660,20 @@ def _stream_path(tables_dir: str, name: str) -> str:
     return _table_path(tables_dir, name) + "*"
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    """New output and checkpoint folders for one run of a stream, on the cluster's shared storage."""
-    root = f"{checkpoint_root(spark)}/{name}-{run_id()}"
+def _stream_folders(spark: SparkSession, tables_dir: str, name: str, *rules: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a stream: the same on every run over the same tables, so each run
+    continues from the last. Files added to the tables don't change them; other rules do."""
+    tables = [_table_path(tables_dir, table) for table in ("export_rows", "landing_files")]
+    version = table_version(spark, *tables, oldest_only=True)
+    if rules:
+        version += "-" + table_version(spark, *(_table_path(tables_dir, table) for table in rules))
+    root = f"{layer_root(spark)}/streams/{name}/{version}"
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def bronze_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw history after a stream has appended every announced file once."""
-    out, checkpoint = _stream_folders(spark, "append_once")
+    out, checkpoint = _stream_folders(spark, tables_dir, "append_once")
     history = load_bronze(spark, tables_dir)
     arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
@@ -644,7 +683,7 @@ def bronze_append_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold after a stream has merged every announced file into the order groups it touches."""
-    out, checkpoint = _stream_folders(spark, "gold_upsert")
+    out, checkpoint = _stream_folders(spark, tables_dir, "gold_upsert", "alias_rules", "region_rules", "category_rules")
     rules = load_rules(spark, tables_dir)
     arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     read = [lambda name=name: load(spark, tables_dir, name) for name in ("landing_lines", "landing_files")]
@@ -655,7 +694,7 @@ def stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_store_day_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily store revenue from the raw history read as a stream, late rows set aside."""
-    out, checkpoint = _stream_folders(spark, "store_day")
+    out, checkpoint = _stream_folders(spark, tables_dir, "store_day")
     raw = spark.readStream.schema(BRONZE_SCHEMA).parquet(_stream_path(tables_dir, "export_rows"))
     store_day.start_store_day(raw, out, checkpoint).awaitTermination()
     return store_day.store_day_totals(spark, out)
@@ -663,8 +702,17 @@ def stream_store_day_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_file_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals, files and landed lines per arrival day, from the arrival log read as a stream."""
-    out, checkpoint = _stream_folders(spark, "file_monitor")
+    out, checkpoint = _stream_folders(spark, tables_dir, "file_monitor")
     arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
     file_monitor.start_file_monitor(arrivals, out, checkpoint).awaitTermination()
     stats = file_monitor.line_stats(load(spark, tables_dir, "landing_lines"), load(spark, tables_dir, "landing_files"))
     return file_monitor.daily_monitor(spark, out, stats)
+
+
+def file_completion_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files still short of their declared rows a day after they arrived, and when they were completed."""
+    out, checkpoint = _stream_folders(spark, tables_dir, "file_completion")
+    arrivals = landed.arrival_stream(spark, _stream_path(tables_dir, "landing_files"))
+    rows = spark.readStream.schema(BRONZE_SCHEMA).parquet(_stream_path(tables_dir, "export_rows"))
+    completion.start_completion_watch(arrivals, rows, out, checkpoint).awaitTermination()
+    return completion.overdue_files(spark, out)

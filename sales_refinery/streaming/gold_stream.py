@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sales_refinery.plans.incremental import GoldState
 from sales_refinery.sources.landing import parse_landed
-from sales_refinery.streaming.landed import announced_lines, record_files, seed_loaded_files
+from sales_refinery.streaming.landed import announced_lines, record_lines, seed_loaded_files
 
 SEED = -1
 
@@ -44,11 +44,10 @@ def start_gold_upsert(
         state.seed(history, SEED)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines, names = announced_lines(batch, landing_lines(), out_dir, batch_id)
-        lines = lines.persist()
+        lines = announced_lines(batch, landing_lines(), out_dir, batch_id).persist()
         rows, _ = parse_landed(lines, landing_files())
         gold = state.apply(rows, batch_id)
-        record_files(lines, names, out_dir, batch_id)
+        record_lines(lines, out_dir, batch_id)
         lines.unpersist()
         if gold_layer:
             state.publish(gold, gold_layer)

@@ -2,9 +2,9 @@
 
 The arrival log is the stream: each row announces a file whose lines lie in the landing table. A
 micro-batch takes all new arrivals, however many, and parses what has landed of the announced files,
-like ``sources.landing.parse_landed``. Files of the history before the stream are skipped. All others are
-looked at again with the next arrivals, as more of their lines may have landed: lines loaded before are
-skipped, and a file whose header hasn't landed yet waits.
+like ``sources.landing.parse_landed``. Files of the history before the stream are skipped. Of every other
+file, the state says how many of its lines had landed. With the next arrivals only files with more lines than
+that are parsed, without the lines loaded before; a file whose header hasn't landed yet waits.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ ARRIVALS_SCHEMA = T.StructType(
     ]
 )
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+ANNOUNCED_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("lines", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -58,21 +59,25 @@ def seed_loaded_files(history: DataFrame, out_dir: str) -> None:
         write_part(history.select("source_file").distinct(), f"{out_dir}/loaded_files", "v", SEED)
 
 
-def announced_lines(batch: DataFrame, landing_lines: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Lines to load, with their files' headers, and names of all files announced so far that the first history lacks."""
+def announced_lines(batch: DataFrame, landing_lines: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Lines to load, with their files' headers, after recording how many lines each announced file has."""
     spark = batch.sparkSession
     loaded = read_version(spark, f"{out_dir}/loaded_files", FILES_SCHEMA, before=batch_id)
-    waiting = read_version(spark, f"{out_dir}/waiting_files", FILES_SCHEMA, before=batch_id)
-    names = batch.select("source_file").union(waiting).distinct().join(loaded, "source_file", "left_anti")
-    headed = landing_lines.where("line_no = 1").select("source_file").distinct().join(names, "source_file", "left_semi")
-    lines = distinct_lines(landing_lines).join(headed, "source_file", "left_semi")
-    return missing_lines(lines, read_parts(spark, f"{out_dir}/loaded_lines", LINES_SCHEMA, before=batch_id)), names
-
-
-def record_files(lines: DataFrame, names: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Store which lines this batch loaded and which files may still get lines."""
+    known = read_version(spark, f"{out_dir}/announced_files", ANNOUNCED_SCHEMA, before=batch_id)
+    names = batch.select("source_file").union(known.select("source_file")).distinct().join(loaded, "source_file", "left_anti")
+    landed = landing_lines.groupBy("source_file").agg(
+        F.when(F.max(F.col("line_no") == 1), F.count_distinct("line_no")).alias("lines")
+    )
+    counts = names.join(landed, "source_file", "left").select("source_file", F.coalesce("lines", F.lit(0)).alias("lines"))
+    now = spark.read.parquet(write_part(counts, f"{out_dir}/announced_files", "v", batch_id))
+    more = now.join(known.withColumnRenamed("lines", "_before"), "source_file", "left").where("lines > coalesce(_before, 0)")
+    lines = distinct_lines(landing_lines).join(more, "source_file", "left_semi")
+    return missing_lines(lines, read_parts(spark, f"{out_dir}/loaded_lines", LINES_SCHEMA, before=batch_id))
+
+
+def record_lines(lines: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Store which lines this batch loaded."""
     loaded = lines.where("line_no > 1").select("source_file", F.col("line_no").cast("int").alias("line_no"))
-    write_part(names, f"{out_dir}/waiting_files", "v", batch_id)
     write_part(loaded, f"{out_dir}/loaded_lines", "batch", batch_id)
 
 
@@ -94,12 +99,11 @@ def start_append(
     seed_loaded_files(history, out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines, names = announced_lines(batch, landing_lines(), out_dir, batch_id)
-        lines = lines.persist()
+        lines = announced_lines(batch, landing_lines(), out_dir, batch_id).persist()
         rows, quarantine = parse_landed(lines, landing_files())
         write_part(rows.withColumn("loaded_at", F.current_timestamp()), f"{out_dir}/rows", "batch", batch_id)
         write_part(quarantine, f"{out_dir}/quarantine", "batch", batch_id)
-        record_files(lines, names, out_dir, batch_id)
+        record_lines(lines, out_dir, batch_id)
         lines.unpersist()
 
     writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
