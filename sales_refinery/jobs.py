@@ -33,6 +33,7 @@ from sales_refinery.operators.retention import removable_folders
 from sales_refinery.operators.similar_names import similar_rules
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans import kpi_summaries as K
+from sales_refinery.plans.daily import DailyRefresh
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
 from sales_refinery.plans.release import public_rows
@@ -42,6 +43,7 @@ from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
 from sales_refinery.session import layer_root, run_id, table_version
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
+from sales_refinery.sources.dialects import detect_dialects
 from sales_refinery.sources.tables import load, load_bronze, load_rules
 from sales_refinery.streaming import completion, file_monitor, gold_stream, landed, store_day
 from sales_refinery.streaming.state import committed_parts, write_part
@@ -361,6 +363,11 @@ def unmapped_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.predict_category(model, unmapped.select("store_name"))
 
 
+def gold_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold totals by region, category and month with all subtotals."""
+    return P.gold_subtotals(gold_of(spark, tables_dir))
+
+
 def kpi_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated orders and revenue quantiles per region over 1, 3 and 12 months, from stored daily summaries."""
     return K.trailing_months(catalog.publish(K.daily_summaries(gold_of(spark, tables_dir)), "sales_daily_summaries"))
@@ -482,6 +489,11 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_landed(lines, load(spark, tables_dir, "landing_files"), "sales_landed_rows", "sales_landing_quarantine")
 
 
+def export_dialect_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoding, delimiter and header of every landed file, found from its bytes alone."""
+    return detect_dialects(load(spark, tables_dir, "landing_lines"))
+
+
 def file_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced files against what landed: missing files and row-count mismatches."""
     return L.manifest_check(
@@ -548,6 +560,16 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.publish(state.catch_up(load_bronze(spark, tables_dir), parts), GOLD_LAYER)
 
 
+def daily_refresh_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run each day with newly landed files that no earlier run took, and return the log of all runs by day."""
+    rules = table_version(spark, *(_table_path(tables_dir, f"{kind}_rules") for kind in ("alias", "region", "category")))
+    root, bronze = _stored_under(spark, tables_dir, "daily"), load_bronze(spark, tables_dir)
+    refresh = DailyRefresh(spark, root, I.GoldState(spark, root, load_rules(spark, tables_dir), labels=f"gold-{rules}"))
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), bronze)
+    refresh.run_pending(lines, load(spark, tables_dir, "landing_files"), bronze, "sales_daily_gold")
+    return refresh.log()
+
+
 def rules_change_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relabel gold after a change of rules and return the order groups whose labels differ.
 

@@ -306,3 +306,18 @@ def weekday_revenue_profile(gold: DataFrame) -> DataFrame:
         _total("revenue").alias("revenue"),
         (F.sum("revenue").cast("double") / F.count("revenue")).alias("avg_order_revenue"),
     )
+
+
+def gold_subtotals(gold: DataFrame) -> DataFrame:
+    """Orders and money totals by region, category and month, with every subtotal and the grand total.
+
+    ``all_regions``, ``all_categories`` and ``all_months`` mark what a row totals over; its own column is then NULL. A
+    NULL month that isn't marked holds the sales without a date. Orders are distinct within each row.
+    """
+    totals = {"region": "all_regions", "category": "all_categories", "month": "all_months"}
+    cube = gold.withColumn("month", month_of("sale_date")).cube(*totals).agg(
+        *((F.grouping(c) == 1).alias(name) for c, name in totals.items()),
+        F.count_distinct(F.struct(*ORDER_KEY)).alias("orders"),
+        *(F.sum(c).cast(TOTAL).alias(c) for c in ("revenue", "discount", "net_revenue")),
+    )
+    return cube.select(*totals, *totals.values(), "orders", "revenue", "discount", "net_revenue")
