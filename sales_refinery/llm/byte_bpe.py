@@ -58,7 +58,7 @@ def build_model(tokens: list[bytes]) -> bytes:
 class ByteBPE:
     """Encoder and decoder for one vocabulary; each worker builds its own from the model."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cache_entries: int = CACHE_ENTRIES):
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -67,12 +67,13 @@ class ByteBPE:
         size = self.processor.get_piece_size() - 1
         self.tokens = [self.processor.id_to_piece(i).translate(back).encode("latin-1") for i in range(size)]
         self.cache: dict[str, bytes] = {}
+        self.cache_entries = cache_entries
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text`` (little-endian unsigned 32-bit); special strings are ordinary text."""
         words = split_pretokens(text)
         misses = list({w for w in words if w not in self.cache})
-        if len(self.cache) + len(misses) > CACHE_ENTRIES:
+        if len(self.cache) + len(misses) > self.cache_entries:
             self.cache.clear()
             misses = list(set(words))
         if misses:
@@ -86,12 +87,12 @@ class ByteBPE:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, keep_ids: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, keep_ids: bool = False, cache_entries: int = CACHE_ENTRIES) -> DataFrame:
     """Encode every whole text of ``docs`` by the rank file content ``ranks``, then decode the ids.
 
     Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256``, one row for each input row, repeated
     or not: digests of the ids as little-endian unsigned 32-bit integers and of the decoded bytes.
-    ``keep_ids`` adds ``token_ids`` (those integers as binary). A null text counts as empty: no
+    ``keep_ids`` adds ``token_ids`` (those integers as binary); ``cache_entries`` bounds each worker's cache. A null text counts as empty: no
     tokens, digests of no bytes. Other columns are ignored; an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(build_model(read_ranks(ranks)))
@@ -99,7 +100,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep_ids: bool = False) -> DataF
 
     @F.pandas_udf(fields)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBPE(model.value)
+        bpe = ByteBPE(model.value, cache_entries)
         for texts in batches:
             rows = []
             for text in texts:
