@@ -19,6 +19,9 @@ from sales_refinery.session import checkpoint_root
 # Score from which a predicted language replaces a label that differs.
 CONFIDENT = 0.95
 
+# Pre-tokens a worker remembers while encoding (about 30 MB). Workers still hold memory from the earlier stages.
+ENCODER_CACHE = 150_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language (null texts and texts without a letter), fill in and correct ``lang``.
@@ -65,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, packed as little-endian unsigned 32-bit integers, with their digests."""
-    return byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=True)
+    return byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=True, cache_entries=ENCODER_CACHE)
 
 
 STAGES = [
