@@ -93,9 +93,8 @@ def gold_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh: save silver, build gold from the saved silver, then publish both.
 
-    Both folders are written before either view moves, so a failure at any step leaves the
-    previous silver and gold published together; the release view names both folders of
-    this run in one swap (``catalog.read_release``).
+    Both folders are written first, then one statement switches both layers to them. A failure at any
+    step leaves the previous silver and gold published, and no reader meets layers of different runs.
     """
     silver_path = catalog.write_version(silver_of(spark, tables_dir), SILVER_LAYER)
     saved_silver = spark.read.parquet(silver_path)

@@ -24,14 +24,18 @@ def date_key(column: str) -> Column:
     return F.coalesce(F.date_format(column, "yyyyMMdd").cast("int"), F.lit(0))
 
 
-def star_tables(totals: DataFrame, rules: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """``facts`` and the dimensions ``store``, ``calendar`` and ``order_type`` of order-group totals.
+def labelled_groups(totals: DataFrame, rules: dict[str, DataFrame]) -> DataFrame:
+    """Order-group totals with net revenue, alias, region and category."""
+    groups = with_net_revenue(with_region(with_alias(totals, rules["alias"]), rules["region"]))
+    return with_category(groups, rules["category"])
+
+
+def star_tables(groups: DataFrame) -> dict[str, DataFrame]:
+    """``facts`` and the dimensions ``store``, ``calendar`` and ``order_type`` of labelled order groups.
 
     Facts hold dimension keys instead of texts. Each combination of attributes stands once in its
     dimension; the calendar has every date from the first to the last, and one row for NULL if it occurs.
     """
-    groups = with_net_revenue(with_region(with_alias(totals, rules["alias"]), rules["region"]))
-    groups = with_category(groups, rules["category"])
     days = groups.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
     dates = days.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("sale_date"))
     undated = groups.where(F.col("sale_date").isNull()).select("sale_date").distinct()
@@ -58,9 +62,11 @@ def star_tables(totals: DataFrame, rules: dict[str, DataFrame]) -> dict[str, Dat
 def publish_star(totals: DataFrame, rules: dict[str, DataFrame], prefix: str) -> DataFrame:
     """Publish the four tables as ``<prefix>_<table>`` and return the facts joined to their dimensions.
 
-    Raises if a fact lacks a dimension row.
+    The labelled groups are written once, as ``<prefix>_groups``, so the raw history is totalled once for
+    all four tables. Raises if a fact lacks a dimension row.
     """
-    star = {name: catalog.publish(table, f"{prefix}_{name}") for name, table in star_tables(totals, rules).items()}
+    groups = catalog.publish(labelled_groups(totals, rules), f"{prefix}_groups")
+    star = {name: catalog.publish(table, f"{prefix}_{name}") for name, table in star_tables(groups).items()}
     joined = star["facts"]
     for name, key in (("store", "store_key"), ("calendar", "date_key"), ("order_type", "type_key")):
         if not star["facts"].join(star[name], key, "left_anti").isEmpty():

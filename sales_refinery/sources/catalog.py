@@ -18,6 +18,9 @@ from sales_refinery.session import layer_root, run_id
 CATALOG = "spark_catalog"
 DATABASE = "default"
 
+# What separates the layers in a release view's text, and each one's columns from its query.
+_UNION, _FROM = "\nUNION ALL\n", " FROM ("
+
 
 def _quote(part: str) -> str:
     return "`" + part.replace("`", "``") + "`"
@@ -56,44 +59,74 @@ def publish(df: DataFrame, name: str, root: str | None = None, database: str = D
     return read_layer(df.sparkSession, name, database)
 
 
-def publish_layers(
-    spark: SparkSession, paths: dict[str, str], database: str = DATABASE, release: str | None = None
-) -> None:
-    """Repoint several layers to folders already written, once all writes succeeded.
+def publish_layers(spark: SparkSession, paths: dict[str, str], release: str, database: str = DATABASE) -> None:
+    """Switch several layers to folders already written, all in one statement.
 
-    The layer views move one after the other; if one can't, those already moved go back to what
-    they read before, so the names are never left on different runs. With ``release``, a view of that
-    name is then replaced, in one statement, by the (layer, path) pairs of this publication: readers
-    that go through ``read_release`` get layers from the same run even while the views move.
+    The layers read through one view, ``release``; replacing it moves them together, with their schemas, so
+    readers never meet layers of different runs, even if the job dies half-way. A layer that was
+    published on its own is first brought under the release as it stands, which changes none of its rows.
     """
-    before = {name: _view_text(spark, name, database) for name in paths}
-    try:
-        for name, path in paths.items():
-            point_layer(spark, name, path, database)
-        if release:
-            _point_release(spark, paths, database, release)
-    except Exception:
-        for name, text in before.items():
-            view = qualified_name(name, CATALOG, database)
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text}" if text else f"DROP VIEW IF EXISTS {view}")
-        raise
-
-
-def _point_release(spark: SparkSession, paths: dict[str, str], database: str, release: str) -> None:
-    pairs = " UNION ALL ".join(
-        f"SELECT '{_sql_text(name)}' AS layer, '{_sql_text(path)}' AS path" for name, path in paths.items()
+    current = {name: query for name in paths if (query := _layer_query(spark, name, database))}
+    apart = [name for name in current if _release_of(spark, name, database) != qualified_name(release, CATALOG, database)]
+    if apart:
+        _point_release(spark, current, release, database)
+    for name in apart:
+        _bind_layer(spark, name, release, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(CATALOG)}.{_quote(database)}")
+    _point_release(spark, {n: f"SELECT * FROM parquet.{_quote(p)}" for n, p in paths.items()}, release, database)
+    for name in paths.keys() - current.keys():
+        _bind_layer(spark, name, release, database)
+
+
+def _point_release(spark: SparkSession, queries: dict[str, str], release: str, database: str) -> None:
+    """Replace the release view: each layer's rows as structs in a column of its own."""
+    parts = (
+        f"SELECT '{_sql_text(name)}' AS layer, "
+        + ", ".join(f"{'struct(*)' if other == name else 'NULL'} AS {_quote(other)}" for other in queries)
+        + f"{_FROM}{query})"
+        for name, query in queries.items()
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(release, CATALOG, database)} AS {_UNION.join(parts)}")
+
+
+def _bind_layer(spark: SparkSession, name: str, release: str, database: str) -> None:
+    """Let layer ``name`` read its part of the release, whatever columns that has at the time."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified_name(name, CATALOG, database)} WITH SCHEMA EVOLUTION AS SELECT {_quote(name)}.* "
+        f"FROM {qualified_name(release, CATALOG, database)} WHERE layer = '{_sql_text(name)}'"
     )
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(release, CATALOG, database)} AS {pairs}")
 
 
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _released(text: str) -> dict[str, str]:
+    """Query of each layer in the text of a release view."""
+    queries = {}
+    for part in text.split(_UNION):
+        columns, query = part.split(_FROM, 1)
+        name = re.search(r"struct\(\*\) AS `((?:[^`]|``)*)`", columns)[1]
+        queries[name.replace("``", "`")] = query.removesuffix(")")
+    return queries
+
+
+def _release_of(spark: SparkSession, name: str, database: str) -> str:
+    """Qualified name of the release that a layer reads through; empty if it was published on its own."""
+    found = re.match(r"SELECT `.*`\.\* FROM (`.*`) WHERE layer = ", _view_text(spark, name, database))
+    return found[1] if found else ""
+
+
+def _layer_query(spark: SparkSession, name: str, database: str) -> str:
+    """The query over Parquet folders that a layer stands for; empty if the layer does not exist."""
+    release = _release_of(spark, name, database)
+    return _released(_text_of(spark, release))[name] if release else _view_text(spark, name, database)
+
+
 def read_release(spark: SparkSession, release: str, database: str = DATABASE) -> dict[str, DataFrame]:
-    """The layers of one publication, each read from the folder that publication wrote."""
-    rows = spark.table(qualified_name(release, CATALOG, database)).collect()
-    return {r["layer"]: spark.read.parquet(r["path"]) for r in rows}
+    """The layers of one publication, each read from that publication's folder even after later ones."""
+    queries = _released(_view_text(spark, release, database))
+    return {name: spark.sql(query) for name, query in queries.items()}
 
 
 def register_external(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> DataFrame:
@@ -125,16 +158,20 @@ _PARQUET_PATH = re.compile(r"parquet\.`((?:[^`]|``)*)`")
 
 
 def _view_text(spark: SparkSession, name: str, database: str = DATABASE) -> str:
-    """The query behind a layer's view; empty if the layer does not exist."""
-    if not spark.catalog.tableExists(qualified_name(name, CATALOG, database)):
+    """The query behind a view; empty if the view does not exist."""
+    return _text_of(spark, qualified_name(name, CATALOG, database))
+
+
+def _text_of(spark: SparkSession, view: str) -> str:
+    if not spark.catalog.tableExists(view):
         return ""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(name, CATALOG, database)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").collect()
     return next((r["data_type"] for r in rows if r["col_name"] == "View Text"), "")
 
 
 def layer_paths(spark: SparkSession, name: str, database: str = DATABASE) -> list[str]:
     """Parquet folders a layer currently reads, in order; empty if the layer does not exist."""
-    return [p.replace("``", "`") for p in _PARQUET_PATH.findall(_view_text(spark, name, database))]
+    return [p.replace("``", "`") for p in _PARQUET_PATH.findall(_layer_query(spark, name, database))]
 
 
 def point_layer_union(

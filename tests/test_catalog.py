@@ -75,7 +75,10 @@ def test_failed_refresh_keeps_the_layers_of_one_run(spark, monkeypatch, failing)
     layers = (jobs.SILVER_LAYER, jobs.GOLD_LAYER)
     before = [catalog.layer_paths(spark, name) for name in layers]
     step, calls = failing.split()[-1], []
-    function = {"write": "write_version", "view": "point_layer", "release": "_point_release"}[step]
+    if step == "view":  # layers published on their own have to be brought under the release first
+        for name, paths in zip(layers, before):
+            catalog.point_layer(spark, name, *paths)
+    function = {"write": "write_version", "view": "_bind_layer", "release": "_point_release"}[step]
     real = getattr(catalog, function)
 
     def fails(*args, **kwargs):
@@ -91,6 +94,33 @@ def test_failed_refresh_keeps_the_layers_of_one_run(spark, monkeypatch, failing)
     assert all(catalog.read_layer(spark, name).count() > 0 for name in layers)
 
 
+def test_layers_switch_in_one_statement(spark, monkeypatch):
+    def folders(run, **columns):
+        rows = spark.range(3).withColumn("run", F.lit(run)).withColumns({k: F.lit(v) for k, v in columns.items()})
+        return {name: catalog.write_version(rows.withColumn(name, F.lit(run)), name) for name in ("t_first", "t_second")}
+
+    def runs():
+        return [{r["run"] for r in catalog.read_layer(spark, name).collect()} for name in ("t_first", "t_second")]
+
+    real, seen = type(spark).sql, []
+
+    def spied(session, text, *args, **kwargs):
+        result = real(session, text, *args, **kwargs)
+        if text.startswith("CREATE OR REPLACE"):
+            seen.append(runs())
+        return result
+
+    for name, path in folders(1).items():
+        catalog.point_layer(spark, name, path)
+    later = [folders(2, added="x"), folders("three")]
+    monkeypatch.setattr(type(spark), "sql", spied)
+    for paths in later:
+        catalog.publish_layers(spark, paths, "t_release")
+    assert seen == [[{1}] * 2] * 3 + [[{2}] * 2, [{"three"}] * 2]
+    assert catalog.read_layer(spark, "t_second").columns == ["id", "run", "t_second"]
+    assert catalog.layer_paths(spark, "t_first") == [later[1]["t_first"]]
+
+
 def test_reports_read_a_named_gold_layer(spark):
     folder = tables_dir("sf0.001")
     catalog.publish(jobs.built_gold(spark, folder).limit(0), "t_stale_gold")

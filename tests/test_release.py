@@ -10,6 +10,7 @@ from collections import Counter
 from sales_refinery import jobs
 from sales_refinery.operators.measures import order_totals
 from sales_refinery.operators.rules import with_alias
+from sales_refinery.plans.release import public_rows
 from sales_refinery.sources.tables import load_rules
 from tests.helpers import tables_dir
 
@@ -37,3 +38,14 @@ def test_release_hides_ids_and_keeps_figures(spark):
         for g in groups
     )
     assert Counter((r.order_key, r.store_key, r.store_alias, r.revenue, r.cancel_reason) for r in released) == expected
+
+
+def test_plans_do_not_show_the_secret(spark):
+    folder = tables_dir("odd")
+    released = public_rows(order_totals(jobs.brand_rows(spark, folder)), load_rules(spark, folder), SECRET)
+    assert released.where("order_key is not null").count() > 0
+    shown = released._jdf.queryExecution().toString().lower()
+    for pad in (0, 0x36, 0x5C):
+        key = bytes(b ^ pad for b in SECRET)
+        for form in (key.decode("latin-1"), key.hex(), ", ".join(map(str, key)), " ".join(f"{b:02x}" for b in key)):
+            assert form.lower()[:20] not in shown
