@@ -26,10 +26,13 @@ STRIDE = WINDOW - max(WIDTHS) + 1
 
 FILTERS = 16  # of each width
 
-# Labelled documents of each language that training samples, each with one window of its text. Up to a
-# thousand, Spark ranks them before the shuffle, so a language that fills the corpus overloads no task.
+# Labelled documents of each language that training samples, each with one window of its text.
 SAMPLE_PER_LANGUAGE = 1_000
 
+# Hashed slices of each language that are ranked apart. Each passes on up to four times its even share of the
+# sample, so the task that ranks a whole language reads a few thousand rows, however large the corpus.
+SAMPLE_SLICES = 64
+
 # Windows scored at once; bounds the memory that one very long text takes.
 CHUNK = 32
 
@@ -122,6 +125,8 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
         .select("lang", F.xxhash64("text").alias("draw"), content.alias("content"), spare.alias("spare"))
         .select("lang", "draw", F.expr(f"substring(content, cast(pmod(draw, spare) as int) + 1, {WINDOW})").alias("bytes"))
         .distinct()  # copies of a text share hash and window, and would fill the sample together
+        .withColumn("rank", F.row_number().over(W.partitionBy("lang", F.pmod("draw", F.lit(SAMPLE_SLICES))).orderBy("draw", "bytes")))
+        .where(F.col("rank") <= 4 * -(-per_language // SAMPLE_SLICES))
         .withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("draw", "bytes")))
         .where(F.col("rank") <= per_language)
         .toPandas()

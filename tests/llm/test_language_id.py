@@ -44,6 +44,13 @@ def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
     assert len({bytes(w) for w in windows}) == len(windows) == 15
 
 
+def test_sample_is_full_and_holds_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda windows, labels, languages: [bytes(w).strip() for w in windows])
+    texts = spark.range(20_000).selectExpr("concat('text ', id) as text", "if(id % 10 = 0, 'xa', 'xb') as lang")
+    smallest = texts.selectExpr("*", "row_number() over (partition by lang order by xxhash64(text)) as n").where("n <= 1000")
+    assert sorted(language_id.fit_languages(texts)) == sorted(r.text.encode() for r in smallest.collect())
+
+
 def test_windows_cover_every_filter_position():
     for n in (0, 1, 255, 256, 257, 509, 510, 5_000):
         content = bytes(np.random.default_rng(n).integers(33, 127, n, dtype=np.uint8))
