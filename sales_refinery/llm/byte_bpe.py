@@ -22,6 +22,9 @@ from .pretokens import split_pretokens
 # Pre-tokens that a worker's cache may hold before it starts afresh (about 120 MB).
 CACHE_ENTRIES = 600_000
 
+# Texts whose ids a worker holds before it hands them back.
+TEXTS_HELD = 1_000
+
 
 def read_ranks(content: bytes) -> list[bytes]:
     """Token bytes by id, from the lines of a rank file (base64 token, space, rank)."""
@@ -101,7 +104,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep_ids: bool = False, cache_en
     @F.pandas_udf(fields)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = ByteBPE(model.value, cache_entries)
-        for texts in batches:
+        for texts in (batch[i : i + TEXTS_HELD] for batch in batches for i in range(0, len(batch), TEXTS_HELD)):
             rows = []
             for text in texts:
                 ids = bpe.encode(text)
