@@ -28,15 +28,18 @@ from sales_refinery.operators import quality as Q
 from sales_refinery.operators import reports as P
 from sales_refinery.operators import revisions as V
 from sales_refinery.operators import rules as R
+from sales_refinery.operators.change_points import revenue_levels
 from sales_refinery.operators.measures import order_totals, with_net_revenue
+from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.operators.retention import removable_folders
 from sales_refinery.operators.similar_names import similar_rules
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans import kpi_summaries as K
+from sales_refinery.plans.anonymity import k_anonymous
 from sales_refinery.plans.daily import DailyRefresh
 from sales_refinery.plans.gold import brand_filter, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
-from sales_refinery.plans.release import public_rows
+from sales_refinery.plans.release import keyless_rows, public_rows
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.plans.star import publish_star
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
@@ -429,6 +432,16 @@ def store_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.sales_by_period(days, catalog.publish(N.name_periods(days), "sales_store_names"))
 
 
+def revenue_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady daily revenue per store, to see when and by how much its level shifted."""
+    return revenue_levels(brand_rows(spark, tables_dir))
+
+
+def revenue_overcount_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold's revenue per month, split into what counts once and what is counted again, by cause."""
+    return overcount_bridge(load_bronze(spark, tables_dir))
+
+
 def store_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ids grouped with every id and spelling linked to them through shared names."""
     return C.id_name_components(silver_of(spark, tables_dir))
@@ -666,6 +679,12 @@ def public_sales_release(spark: SparkSession, tables_dir: str, secret: bytes) ->
     return catalog.publish(public_rows(totals, load_rules(spark, tables_dir), secret), "sales_public")
 
 
+def release_privacy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish gold without keys, each row coarsened until ten or more rows look alike."""
+    totals = order_totals(brand_filter(silver_of(spark, tables_dir)))
+    return catalog.publish(k_anonymous(keyless_rows(totals, load_rules(spark, tables_dir))), "sales_public_grouped")
+
+
 def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-delivered files compared line by line with what the raw history holds."""
     return V.redelivery_changes(

@@ -42,17 +42,26 @@ def public_rows(totals: DataFrame, rules: dict[str, DataFrame], secret: bytes) -
     A store shows the alias its rules give it, or none. Cancel reasons end at their first semicolon.
     """
     pads = digest_pads(totals.sparkSession, secret)
-    groups = with_region(with_alias(totals, rules["alias"], matched_col="_aliased"), rules["region"])
-    groups = with_category(with_net_revenue(groups), rules["category"])
-    return groups.select(
+    return _labelled(totals, rules).select(
         F.when(F.col("order_id").isNotNull(), keyed_digest(["store_id", "order_id"], pads)).alias("order_key"),
         F.when(F.col("store_id").isNotNull(), keyed_digest(["store_id"], pads)).alias("store_key"),
+        *_shown_columns(),
+    )
+
+
+def _labelled(totals: DataFrame, rules: dict[str, DataFrame]) -> DataFrame:
+    groups = with_region(with_alias(totals, rules["alias"], matched_col="_aliased"), rules["region"])
+    return with_category(with_net_revenue(groups), rules["category"])
+
+
+def _shown_columns() -> list[Column]:
+    return [
         F.when(F.col("_aliased"), F.col("store_alias")).alias("store_alias"),
-        "region",
-        "sale_date",
-        "revenue",
-        "discount",
-        "net_revenue",
-        "category",
+        *[F.col(c) for c in ("region", "sale_date", "revenue", "discount", "net_revenue", "category")],
         leading_reason("cancel_reason").alias("cancel_reason"),
-    )
+    ]
+
+
+def keyless_rows(totals: DataFrame, rules: dict[str, DataFrame]) -> DataFrame:
+    """The public rows without any key of a store or order, for which no secret is needed."""
+    return _labelled(totals, rules).select(*_shown_columns())

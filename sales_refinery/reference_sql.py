@@ -659,3 +659,30 @@ SELECT l.store_name, l.store_id, l.payment_method, l.cancel_reason, l.delivery_t
        CAST(l.revenue - l.discount AS DECIMAL(21,2)) AS net_revenue
 FROM labelled l LEFT JOIN alias_category ac ON ac.store_alias = l.store_alias
 """
+
+REVENUE_OVERCOUNT = f"""
+WITH {SILVER_ROWS},
+raw AS (SELECT source_file, line_no, min(loaded_at) AS loaded_at, count(*) - 1 AS again,
+               any_value(row(order_no, store_name, store_id, date_serial, delivery_fee, items_value, platform_incentive,
+                             store_incentive, payment, cancel_reason, delivery_type, sales_channel)) AS content
+        FROM export_rows GROUP BY ALL),
+line AS (SELECT r.*, s.order_id, s.store_id, s.items_amount, CAST(date_trunc('month', s.sale_date) AS DATE) AS sale_month
+         FROM raw r JOIN (SELECT DISTINCT source_file, line_no, order_id, store_id, items_amount, sale_date, store_name
+                          FROM silver WHERE strpos(store_name, 'Lumar') > 0) s USING (source_file, line_no)),
+first AS (SELECT *, row_number() OVER (PARTITION BY source_file, content ORDER BY line_no) AS nth FROM line),
+left_over AS (SELECT * FROM first WHERE nth = 1),
+cause AS (
+  SELECT sale_month, 'double_load' AS cause, again AS n, items_amount FROM line WHERE again > 0
+  UNION ALL SELECT sale_month, 'repeated_line', 1, items_amount FROM first WHERE nth > 1
+  UNION ALL
+  SELECT sale_month,
+         CASE WHEN EXISTS (SELECT 1 FROM left_over o
+                           WHERE o.order_id = l.order_id AND o.store_id IS NOT DISTINCT FROM l.store_id
+                             AND o.source_file <> l.source_file
+                             AND (o.loaded_at > l.loaded_at OR (o.loaded_at = l.loaded_at AND o.source_file > l.source_file)))
+              THEN 'restated' ELSE 'counted' END,
+         1, items_amount
+  FROM left_over l)
+SELECT sale_month, cause, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n * items_amount) AS DECIMAL(38,2)) AS revenue
+FROM cause GROUP BY ALL
+"""
