@@ -33,17 +33,19 @@ from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.operators.retention import removable_folders
 from sales_refinery.operators.similar_names import similar_rules
+from sales_refinery.plans import corrections
 from sales_refinery.plans import incremental as I
 from sales_refinery.plans import kpi_summaries as K
 from sales_refinery.plans.anonymity import k_anonymous
 from sales_refinery.plans.daily import DailyRefresh
-from sales_refinery.plans.gold import brand_filter, to_gold
+from sales_refinery.plans.drift import take_up
+from sales_refinery.plans.gold import brand_filter, label_groups, to_gold
 from sales_refinery.plans.quarantine import publish_landed, publish_with_quarantine
 from sales_refinery.plans.release import keyless_rows, public_rows
 from sales_refinery.plans.silver import conform, to_silver
 from sales_refinery.plans.star import publish_star
 from sales_refinery.schema import BRONZE_SCHEMA, GOLD_KEYS, SILVER_COLUMNS
-from sales_refinery.session import layer_root, run_id, table_version
+from sales_refinery.session import checkpoint_root, layer_root, run_id, table_version
 from sales_refinery.sources import catalog
 from sales_refinery.sources import landing as L
 from sales_refinery.sources.dialects import detect_dialects
@@ -558,6 +560,13 @@ def _point_history(spark: SparkSession, tables_dir: str, root: str, parts: dict[
     return added
 
 
+def schema_drift_takeup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new files to the raw history with columns it doesn't know yet; return how their headers differ."""
+    lines = L.new_files(L.distinct_lines(load(spark, tables_dir, "landing_lines")), load_bronze(spark, tables_dir))
+    root, raw = _stored_under(spark, tables_dir, "drift"), _table_path(tables_dir, "export_rows")
+    return take_up(lines, load(spark, tables_dir, "landing_files"), raw, root, "sales_history_wide", "sales_drift_quarantine")
+
+
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append newly landed rows to the raw history and update only the gold groups they touch.
 
@@ -692,6 +701,21 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def redelivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring gold up to date with corrected re-deliveries; return the order groups that they changed.
+
+    The raw history stays as it is. Lines that do not fit their header are published as a quarantine.
+    """
+    checkpoint_root(spark)
+    history = load_bronze(spark, tables_dir)
+    lines = V.compared_lines(load(spark, tables_dir, "landing_lines"), load(spark, tables_dir, "landing_files"), history).checkpoint()
+    catalog.publish(lines.where(~F.col("fits")).select(*L.QUARANTINE_COLUMNS), "sales_redelivery_quarantine")
+    groups = corrections.corrected_totals(history, corrections.correcting_rows(lines, history))
+    totals = catalog.publish(groups, "sales_corrected_totals")
+    catalog.publish(label_groups(corrections.new_order_totals(totals), load_rules(spark, tables_dir)), GOLD_LAYER)
+    return corrections.changed_groups(totals)
+
+
 # --- streams ------------------------------------------------------------------------------
 
 

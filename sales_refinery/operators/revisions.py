@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sales_refinery.operators.reports import TOTAL, month_of, utc_date
 from sales_refinery.operators.rules import with_alias
 from sales_refinery.schema import EXPORT_COLUMNS
-from sales_refinery.sources.landing import distinct_lines, mark_landed
+from sales_refinery.sources.landing import QUARANTINE_COLUMNS, distinct_lines, mark_landed
 
 
 def revenue_as_known(brand_rows: DataFrame, last_load: dt.datetime | None) -> DataFrame:
@@ -78,11 +78,12 @@ def rules_from_proposals(proposals: DataFrame, alias_rules: DataFrame) -> DataFr
     )
 
 
-def redelivery_changes(landing_lines: DataFrame, landing_files: DataFrame, history: DataFrame) -> DataFrame:
-    """Lines of each re-delivered file against the raw history: same, changed, added and missing.
+def compared_lines(landing_lines: DataFrame, landing_files: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines of each re-delivered file with ``status`` against the raw history: same, changed, added or missing.
 
     Lines meet by number. They are the same if all export columns agree, NULL and an empty text being
-    equal; a landed line that doesn't fit its header counts as changed.
+    equal; a landed line that doesn't fit its header counts as changed. Landed lines keep their parsed columns
+    (``export``) and what a quarantine shows of them.
     """
     again = reduce(
         lambda a, b: a.join(b, "source_file", "left_semi"),
@@ -91,14 +92,21 @@ def redelivery_changes(landing_lines: DataFrame, landing_files: DataFrame, histo
     landed = mark_landed(distinct_lines(landing_lines.join(again, "source_file", "left_semi")), landing_files)
     content = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in EXPORT_COLUMNS])
     key = ["source_file", "line_no"]
-    new = landed.select(*key, F.when(F.col("fits"), content).alias("_new"), F.lit(True).alias("_landed"))
+    new = landed.select(
+        *QUARANTINE_COLUMNS, "fits", F.when(F.col("fits"), content).alias("_new"), F.struct(*EXPORT_COLUMNS).alias("export")
+    )
     old = history.join(again, "source_file", "left_semi").groupBy(*key).agg(F.any_value(content).alias("_old"))
-    lines = new.join(old, key, "full")
-    both = F.col("_landed").isNotNull() & F.col("_old").isNotNull()
-    same = F.col("_new").eqNullSafe(F.col("_old"))
-    return lines.groupBy("source_file").agg(
-        F.count_if(both & same).alias("same_lines"),
-        F.count_if(both & ~same).alias("changed_lines"),
-        F.count_if(F.col("_old").isNull()).alias("added_lines"),
-        F.count_if(F.col("_landed").isNull()).alias("missing_lines"),
+    status = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("fits").isNull(), "missing")
+        .when(F.col("_new").eqNullSafe(F.col("_old")), "same")
+        .otherwise("changed")
     )
+    return new.join(old, key, "full").withColumn("status", status).drop("_new", "_old")
+
+
+def redelivery_changes(landing_lines: DataFrame, landing_files: DataFrame, history: DataFrame) -> DataFrame:
+    """Number of same, changed, added and missing lines per re-delivered file (see ``compared_lines``)."""
+    lines = compared_lines(landing_lines, landing_files, history)
+    kinds = ("same", "changed", "added", "missing")
+    return lines.groupBy("source_file").agg(*[F.count_if(F.col("status") == k).alias(f"{k}_lines") for k in kinds])

@@ -175,11 +175,23 @@ def layer_paths(spark: SparkSession, name: str, database: str = DATABASE) -> lis
 
 
 def point_layer_union(
-    spark: SparkSession, name: str, paths: list[str], columns: list[str], database: str = DATABASE
+    spark: SparkSession,
+    name: str,
+    paths: list[str],
+    columns: list[str],
+    database: str = DATABASE,
+    lacking: dict[str, set[str]] | None = None,
 ) -> None:
-    """Create or replace view ``name`` as the union of Parquet folders, each read as ``columns``."""
-    select = ", ".join(_quote(c) for c in columns)
-    body = " UNION ALL ".join(f"SELECT {select} FROM parquet.{_quote(p)}" for p in paths)
+    """Create or replace view ``name`` as the union of Parquet folders, each read as ``columns``.
+
+    ``lacking`` names the columns that a folder was written without; they read as NULL text.
+    """
+
+    def select(path: str) -> str:
+        absent = (lacking or {}).get(path, set())
+        return ", ".join(f"CAST(NULL AS STRING) AS {_quote(c)}" if c in absent else _quote(c) for c in columns)
+
+    body = " UNION ALL ".join(f"SELECT {select(p)} FROM parquet.{_quote(p)}" for p in paths)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(CATALOG)}.{_quote(database)}")
     spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(name, CATALOG, database)} AS {body}")
 
