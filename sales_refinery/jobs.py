@@ -29,6 +29,7 @@ from sales_refinery.operators import reports as P
 from sales_refinery.operators import revisions as V
 from sales_refinery.operators import rules as R
 from sales_refinery.operators.change_points import revenue_levels
+from sales_refinery.operators.dependencies import column_dependencies as dependencies_of
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.operators.retention import removable_folders
@@ -478,6 +479,13 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.column_quality_profile(load_bronze(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver columns that nearly determine others; the rows that break the pattern are published beside."""
+    held, breaking = dependencies_of(silver_of(spark, tables_dir))
+    catalog.publish(breaking, "sales_dependency_breaks")
+    return held
+
+
 def strict_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw values strict parsing refuses, per silver column."""
     return Q.strict_parse_errors(load_bronze(spark, tables_dir))
