@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_refinery.schema import GOLD_KEYS
+from sales_refinery.schema import GOLD_KEYS, ORDER_KEY
 
 
 def order_totals(brand_silver: DataFrame, keys: list[str] = GOLD_KEYS) -> DataFrame:
     """One row per order group: revenue and discount sums and the group's row count.
 
     Groups use the raw, untrimmed labels; NULL keys form their own group. Sums skip NULLs
-    and are NULL when every value is NULL; repeated rows add each time. Spark aggregates
-    partially before the shuffle on the group keys.
+    and are NULL when every value is NULL; repeated rows add each time.
+
+    Few rows share a group, so adding up before the shuffle would only fill memory with nearly every row
+    of a scan task. Rows are dealt out by order first, and reports per order need no further shuffle.
     """
-    return brand_silver.groupBy(*keys).agg(
+    dealt = brand_silver.repartition(*([k for k in ORDER_KEY if k in keys] or keys))
+    return dealt.groupBy(*keys).agg(
         F.sum("items_amount").alias("revenue"),
         F.sum("store_incentive").alias("discount"),
         F.count(F.lit(1)).alias("rows"),

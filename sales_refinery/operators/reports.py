@@ -8,13 +8,14 @@ total instead of a global window, so no single task ever sees every row.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_refinery.functions.text import leading_reason, trim_spaces
-from sales_refinery.schema import NO_PAYMENT, NOT_CANCELLED
+from sales_refinery.schema import NO_PAYMENT, NOT_CANCELLED, ORDER_KEY
 
-ORDER_KEY = ["store_id", "sale_date", "order_id"]
 TOTAL = "decimal(38,2)"
 
 
@@ -313,11 +314,48 @@ def gold_subtotals(gold: DataFrame) -> DataFrame:
 
     ``all_regions``, ``all_categories`` and ``all_months`` mark what a row totals over; its own column is then NULL. A
     NULL month that isn't marked holds the sales without a date. Orders are distinct within each row.
+
+    Each row first learns in which regions and categories its order was ``sold``. Orders alike in that and in
+    their month are counted together, so only these few counts are repeated for the subtotals, not the orders.
     """
-    totals = {"region": "all_regions", "category": "all_categories", "month": "all_months"}
-    cube = gold.withColumn("month", month_of("sale_date")).cube(*totals).agg(
-        *((F.grouping(c) == 1).alias(name) for c, name in totals.items()),
-        F.count_distinct(F.struct(*ORDER_KEY)).alias("orders"),
-        *(F.sum(c).cast(TOTAL).alias(c) for c in ("revenue", "discount", "net_revenue")),
+    money = ["revenue", "discount", "net_revenue"]
+    order = Window.partitionBy(*ORDER_KEY).orderBy("region")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = gold.select(
+        "region",
+        "category",
+        month_of("sale_date").alias("month"),
+        *money,
+        F.array_sort(F.collect_set(F.struct("region", "category")).over(whole)).alias("sold"),
+        (F.row_number().over(order) == 1).alias("first"),
     )
-    return cube.select(*totals, *totals.values(), "orders", "revenue", "discount", "net_revenue")
+    alike = rows.groupBy("region", "category", "month", "sold").agg(F.count_if("first").alias("orders"), *(_total(c).alias(c) for c in money))
+    parts = [part for over in product((False, True), repeat=3) for part in _subtotal_parts(over, money)]
+    keys = ["region", "category", "month", "all_regions", "all_categories", "all_months"]
+    return (
+        alike.select(F.inline(F.flatten(F.array(*parts))))
+        .groupBy(*keys)
+        .agg(F.sum("orders").alias("orders"), *(_total(c).alias(c) for c in money))
+    )
+
+
+def _subtotal_parts(over: tuple[bool, bool, bool], money: list[str]) -> list[Column]:
+    """What rows that are ``alike`` add to the subtotals over some dimensions: their money where they were sold,
+    and their orders once to each place where these were sold."""
+    all_regions, all_categories, all_months = over
+
+    def place(row: Column | None = None) -> list[Column]:
+        region, category = (F.col(c) if row is None else row[c] for c in ("region", "category"))
+        return [F.when(F.lit(not all_regions), region).alias("region"), F.when(F.lit(not all_categories), category).alias("category")]
+
+    def part(at: list[Column], orders: Column, amounts: list[Column]) -> Column:
+        month = F.when(F.lit(not all_months), F.col("month")).alias("month")
+        marks = [F.lit(o).alias(c) for o, c in zip(over, ("all_regions", "all_categories", "all_months"))]
+        return F.struct(*at, month, *marks, orders.alias("orders"), *(a.alias(c) for a, c in zip(amounts, money)))
+
+    places = F.array_distinct(F.transform("sold", lambda row: F.struct(*place(row))))
+    no_money = [F.lit(None).cast(TOTAL)] * len(money)
+    return [
+        F.array(part(place(), F.lit(0).cast("bigint"), [F.col(c) for c in money])),
+        F.transform(places, lambda at: part([at[c].alias(c) for c in ("region", "category")], F.col("orders"), no_money)),
+    ]
