@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
+
 from sales_refinery import jobs
 from tests.helpers import tables_dir
 
@@ -10,10 +12,23 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def below_last_shuffle(df) -> str:
-    """The part of a plan that runs while the input is scanned."""
-    return plan_of(df).rsplit("Exchange hashpartitioning", 1)[1]
+def while_scanning(df) -> str:
+    """The part of a plan below its uppermost shuffle."""
+    return plan_of(df).split("Exchange hashpartitioning", 1)[1]
 
 
 def test_subtotals_repeat_no_order(spark):
     assert "Expand" not in plan_of(jobs.gold_subtotals(spark, tables_dir("sf0.001")))
+
+
+def test_rejects_are_written_without_a_sort(spark, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    jobs.silver_rejects(spark, tables_dir("sf0.001"))
+    assert open_files[0] == 2
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
