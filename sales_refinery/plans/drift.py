@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_refinery.schema import BRONZE_SCHEMA
@@ -58,7 +58,13 @@ def take_up(lines: DataFrame, arrivals: DataFrame, raw_path: str, root: str, lay
     folders = [raw_path, *(parts[n] for n in sorted(parts))]
     lacking = {path: set(added) - set(spark.read.parquet(path).columns) for path in folders}
     catalog.point_layer_union(spark, layer, folders, HISTORY_COLUMNS + added, lacking=lacking)
-    return header_log(lines, headers, _filled(spark.table(layer).join(lines, "source_file", "left_semi"), names))
+    return header_log(lines, headers, _filled(_appended(spark, layer, parts).join(lines, "source_file", "left_semi"), names))
+
+
+def _appended(spark: SparkSession, layer: str, parts: dict[int, str]) -> DataFrame:
+    """Rows of the parts in the layer's columns; the raw table, which has none of the new files, isn't read."""
+    none = spark.table(layer).where(F.lit(False))
+    return reduce(lambda a, path: a.unionByName(spark.read.parquet(path), allowMissingColumns=True), parts.values(), none)
 
 
 def _filled(rows: DataFrame, names: dict[str, str]) -> DataFrame:

@@ -32,3 +32,8 @@ def test_rejects_are_written_without_a_sort(spark, monkeypatch):
     jobs.silver_rejects(spark, tables_dir("sf0.001"))
     assert open_files[0] == 2
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+
+
+def test_new_columns_are_counted_without_the_raw_table(spark):
+    scans = [line for line in plan_of(jobs.schema_drift_takeup(spark, tables_dir("sf0.001"))).splitlines() if "export_rows" in line]
+    assert scans and not any("order_no" in line for line in scans)
