@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter
 
 from sales_refinery import jobs
+from sales_refinery.operators.history import repeated_lines
+from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
 
 
@@ -37,3 +39,8 @@ def test_rejects_are_written_without_a_sort(spark, monkeypatch):
 def test_new_columns_are_counted_without_the_raw_table(spark):
     scans = [line for line in plan_of(jobs.schema_drift_takeup(spark, tables_dir("sf0.001"))).splitlines() if "export_rows" in line]
     assert scans and not any("order_no" in line for line in scans)
+
+
+def test_repeated_lines_need_one_shuffle(spark):
+    plan = plan_of(repeated_lines(load(spark, tables_dir("sf0.001"), "export_rows")))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
