@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sales_refinery.operators.history import content_digest
 from sales_refinery.operators.reports import TOTAL, month_of
 from sales_refinery.plans.gold import brand_filter
 from sales_refinery.plans.silver import to_silver
-from sales_refinery.schema import EXPORT_COLUMNS
 
 
 def distinct_contents(bronze: DataFrame) -> DataFrame:
     """Brand rows with one row per file and content of the twelve export columns.
 
     ``rows`` counts all raw rows with that content, ``lines`` their distinct line numbers; the load time is
-    that of the first line. Contents are told apart by their SHA-256, so grouping moves no long texts.
+    that of the first line. Contents are told apart by their SHA-256, so grouping moves no long texts, and
+    rows are dealt out by it once for both groupings.
     """
-    content = F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS), {"ignoreNullFields": "false"}), 256)
-    silver = brand_filter(to_silver(bronze.withColumn("content", content), carry=("source_file", "line_no", "loaded_at", "content")))
+    carried = ("source_file", "line_no", "loaded_at", "content")
+    silver = brand_filter(to_silver(bronze.withColumn("content", content_digest()), carry=carried))
     kept = ["order_id", "store_id", "sale_date", "items_amount"]
-    lines = silver.groupBy("source_file", "content", "line_no").agg(
+    lines = silver.select(*carried, *kept).repartition("source_file", "content").groupBy("source_file", "content", "line_no").agg(
         F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("loaded_at"), *[F.any_value(c).alias(c) for c in kept]
     )
     return lines.groupBy("source_file", "content").agg(
@@ -38,15 +39,15 @@ def with_restated(contents: DataFrame) -> DataFrame:
     that same file, the latest row of another file. Rows without an order id belong to no order; they are
     spread over many groups in place of a single one.
     """
-    spread = F.when(F.col("order_id").isNull(), F.col("content"))
-    order = Window.partitionBy("order_id", "store_id", spread)
+    contents = contents.withColumn("_spread", F.when(F.col("order_id").isNull(), F.col("content"))).drop("content")
+    order = Window.partitionBy("order_id", "store_id", "_spread")
     version = F.struct("loaded_at", "source_file")
     latest = contents.withColumn("_latest", F.max(version).over(order))
     in_latest = F.col("source_file") == F.col("_latest.source_file")
     elsewhere = latest.withColumn("_elsewhere", F.max(F.when(~in_latest, version)).over(order))
     other = F.when(in_latest, F.col("_elsewhere")).otherwise(F.col("_latest"))
     restated = F.col("order_id").isNotNull() & F.coalesce(other > version, F.lit(False))
-    return elsewhere.withColumn("restated", restated).drop("_latest", "_elsewhere")
+    return elsewhere.withColumn("restated", restated).drop("_latest", "_elsewhere", "_spread")
 
 
 def overcount_bridge(bronze: DataFrame) -> DataFrame:

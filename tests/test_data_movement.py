@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from sales_refinery import jobs
 from sales_refinery.operators.history import repeated_lines
+from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
 
@@ -44,3 +45,7 @@ def test_new_columns_are_counted_without_the_raw_table(spark):
 def test_repeated_lines_need_one_shuffle(spark):
     plan = plan_of(repeated_lines(load(spark, tables_dir("sf0.001"), "export_rows")))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_overcount_needs_a_shuffle_by_content_order_and_month(spark):
+    assert plan_of(overcount_bridge(load(spark, tables_dir("sf0.001"), "export_rows"))).count("Exchange") == 3
