@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter
 
 from sales_refinery import jobs
-from sales_refinery.operators.history import repeated_lines
+from sales_refinery.operators.history import dedup_loads, repeated_lines
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
@@ -49,3 +49,7 @@ def test_repeated_lines_need_one_shuffle(spark):
 
 def test_overcount_needs_a_shuffle_by_content_order_and_month(spark):
     assert plan_of(overcount_bridge(load(spark, tables_dir("sf0.001"), "export_rows"))).count("Exchange") == 3
+
+
+def test_copies_of_lines_are_not_sought_while_scanning(spark):
+    assert "Aggregate" not in while_scanning(dedup_loads(load(spark, tables_dir("sf0.001"), "export_rows")))
