@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.functions import lit
 
 from sales_refinery import jobs
 from sales_refinery.operators.history import dedup_loads, repeated_lines
 from sales_refinery.operators.overcount import overcount_bridge
+from sales_refinery.plans.corrections import corrected_totals
 from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
 
@@ -53,3 +55,9 @@ def test_overcount_needs_a_shuffle_by_content_order_and_month(spark):
 
 def test_copies_of_lines_are_not_sought_while_scanning(spark):
     assert "Aggregate" not in while_scanning(dedup_loads(load(spark, tables_dir("sf0.001"), "export_rows")))
+
+
+def test_corrected_totals_add_nothing_up_while_scanning(spark):
+    history = load(spark, tables_dir("sf0.001"), "export_rows")
+    totals = corrected_totals(history, history.limit(0).withColumn("sign", lit(1)))
+    assert "Aggregate" not in while_scanning(totals)
