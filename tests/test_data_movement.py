@@ -7,8 +7,11 @@ from pyspark.sql.functions import lit
 
 from sales_refinery import jobs
 from sales_refinery.operators.history import dedup_loads, repeated_lines
+from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.plans.corrections import corrected_totals
+from sales_refinery.plans.gold import brand_filter
+from sales_refinery.plans.silver import to_silver
 from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
 
@@ -61,3 +64,8 @@ def test_corrected_totals_add_nothing_up_while_scanning(spark):
     history = load(spark, tables_dir("sf0.001"), "export_rows")
     totals = corrected_totals(history, history.limit(0).withColumn("sign", lit(1)))
     assert "Aggregate" not in while_scanning(totals)
+
+
+def test_net_revenue_adds_nothing_up_while_scanning(spark):
+    bronze = load(spark, tables_dir("sf0.001"), "export_rows")
+    assert "Aggregate" not in while_scanning(with_net_revenue(order_totals(brand_filter(to_silver(bronze)))))
