@@ -12,6 +12,7 @@ from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.plans.corrections import corrected_totals
 from sales_refinery.plans.gold import brand_filter
 from sales_refinery.plans.silver import to_silver
+from sales_refinery.schema import ORDER_KEY
 from sales_refinery.sources.tables import load
 from tests.helpers import tables_dir
 
@@ -69,3 +70,8 @@ def test_corrected_totals_add_nothing_up_while_scanning(spark):
 def test_net_revenue_adds_nothing_up_while_scanning(spark):
     bronze = load(spark, tables_dir("sf0.001"), "export_rows")
     assert "Aggregate" not in while_scanning(with_net_revenue(order_totals(brand_filter(to_silver(bronze)))))
+
+
+def test_orders_stay_together_after_their_totals(spark):
+    totals = order_totals(brand_filter(to_silver(load(spark, tables_dir("sf0.001"), "export_rows"))))
+    assert plan_of(totals.groupBy(*ORDER_KEY).count()).count("Exchange") == 1
