@@ -11,6 +11,7 @@ from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.plans.corrections import corrected_totals
 from sales_refinery.plans.gold import brand_filter
+from sales_refinery.plans.incremental import group_totals
 from sales_refinery.plans.silver import to_silver
 from sales_refinery.schema import ORDER_KEY
 from sales_refinery.sources.tables import load
@@ -75,3 +76,7 @@ def test_net_revenue_adds_nothing_up_while_scanning(spark):
 def test_orders_stay_together_after_their_totals(spark):
     totals = order_totals(brand_filter(to_silver(load(spark, tables_dir("sf0.001"), "export_rows"))))
     assert plan_of(totals.groupBy(*ORDER_KEY).count()).count("Exchange") == 1
+
+
+def test_stored_groups_add_nothing_up_while_scanning(spark):
+    assert "Aggregate" not in while_scanning(group_totals(load(spark, tables_dir("sf0.001"), "export_rows")))
