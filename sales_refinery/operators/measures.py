@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_refinery.schema import GOLD_KEYS, ORDER_KEY
+from sales_refinery.session import deal_out
 
 
 def order_totals(brand_silver: DataFrame, keys: list[str] = GOLD_KEYS) -> DataFrame:
@@ -16,8 +17,9 @@ def order_totals(brand_silver: DataFrame, keys: list[str] = GOLD_KEYS) -> DataFr
 
     Few rows share a group, so adding up before the shuffle would only fill memory with nearly every row
     of a scan task. Rows are dealt out by order first, and reports per order need no further shuffle.
+    The number of tasks grows with the input, so no task's groups outgrow its memory.
     """
-    dealt = brand_silver.repartition(*([k for k in ORDER_KEY if k in keys] or keys))
+    dealt = deal_out(brand_silver, [k for k in ORDER_KEY if k in keys] or keys)
     return dealt.groupBy(*keys).agg(
         F.sum("items_amount").alias("revenue"),
         F.sum("store_incentive").alias("discount"),

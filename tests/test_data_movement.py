@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.functions import lit
 
-from sales_refinery import jobs
+from sales_refinery import jobs, session
 from sales_refinery.operators.history import dedup_loads, repeated_lines
 from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
@@ -73,6 +75,12 @@ def test_net_revenue_adds_nothing_up_while_scanning(spark):
     assert "Aggregate" not in while_scanning(with_net_revenue(order_totals(brand_filter(to_silver(bronze)))))
 
 
+def test_net_revenue_deals_more_input_out_to_more_tasks(spark, monkeypatch):
+    table = f"{tables_dir('sf0.001')}/export_rows.parquet"
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", os.path.getsize(table) // 40)
+    assert 40 <= jobs.net_revenue(spark, tables_dir("sf0.001")).rdd.getNumPartitions() <= 41
+
+
 def test_orders_stay_together_after_their_totals(spark):
     totals = order_totals(brand_filter(to_silver(load(spark, tables_dir("sf0.001"), "export_rows"))))
     assert plan_of(totals.groupBy(*ORDER_KEY).count()).count("Exchange") == 1
