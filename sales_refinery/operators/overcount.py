@@ -9,6 +9,7 @@ from sales_refinery.operators.history import content_digest
 from sales_refinery.operators.reports import TOTAL, month_of
 from sales_refinery.plans.gold import brand_filter
 from sales_refinery.plans.silver import to_silver
+from sales_refinery.session import deal_out
 
 
 def distinct_contents(bronze: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def distinct_contents(bronze: DataFrame) -> DataFrame:
     carried = ("source_file", "line_no", "loaded_at", "content")
     silver = brand_filter(to_silver(bronze.withColumn("content", content_digest()), carry=carried))
     kept = ["order_id", "store_id", "sale_date", "items_amount"]
-    lines = silver.select(*carried, *kept).repartition("source_file", "content").groupBy("source_file", "content", "line_no").agg(
+    lines = deal_out(silver.select(*carried, *kept), ["source_file", "content"]).groupBy("source_file", "content", "line_no").agg(
         F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("loaded_at"), *[F.any_value(c).alias(c) for c in kept]
     )
     return lines.groupBy("source_file", "content").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sales_refinery.plans.gold import brand_filter
 from sales_refinery.plans.silver import to_silver
 from sales_refinery.schema import GOLD_KEYS, ORDER_KEY
+from sales_refinery.session import deal_out
 
 
 def correcting_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def corrected_totals(history: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     loaded = to_silver(history).withColumns({"sign": F.lit(1), "loaded": F.lit(True)})
     rows = brand_filter(loaded.unionByName(to_silver(corrections, carry=("sign",)).withColumn("loaded", F.lit(False))))
-    return rows.repartition(*ORDER_KEY).groupBy(*GOLD_KEYS).agg(
+    return deal_out(rows, ORDER_KEY).groupBy(*GOLD_KEYS).agg(
         F.count_if("loaded").alias("old_rows"),
         F.sum("sign").alias("new_rows"),
         _old_sum("items_amount").alias("old_revenue"),

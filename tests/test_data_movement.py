@@ -86,5 +86,15 @@ def test_orders_stay_together_after_their_totals(spark):
     assert plan_of(totals.groupBy(*ORDER_KEY).count()).count("Exchange") == 1
 
 
+def test_more_input_is_dealt_out_to_more_tasks(spark, monkeypatch):
+    table = f"{tables_dir('sf0.001')}/export_rows.parquet"
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", os.path.getsize(table) // 40)
+    history = load(spark, tables_dir("sf0.001"), "export_rows")
+    totals = order_totals(brand_filter(to_silver(history)))
+    assert plan_of(totals.groupBy(*ORDER_KEY).count()).count("Exchange") == 1
+    for grouped in (totals, dedup_loads(history), corrected_totals(history, history.limit(0).withColumn("sign", lit(1)))):
+        assert grouped.rdd.getNumPartitions() >= 40
+
+
 def test_stored_groups_add_nothing_up_while_scanning(spark):
     assert "Aggregate" not in while_scanning(group_totals(load(spark, tables_dir("sf0.001"), "export_rows")))
