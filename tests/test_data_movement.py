@@ -13,10 +13,10 @@ from sales_refinery.operators.measures import order_totals, with_net_revenue
 from sales_refinery.operators.overcount import overcount_bridge
 from sales_refinery.plans.corrections import corrected_totals
 from sales_refinery.plans.gold import brand_filter
-from sales_refinery.plans.incremental import group_totals
+from sales_refinery.plans.incremental import GoldState, group_totals
 from sales_refinery.plans.silver import to_silver
 from sales_refinery.schema import ORDER_KEY
-from sales_refinery.sources.tables import load
+from sales_refinery.sources.tables import load, load_rules
 from tests.helpers import tables_dir
 
 
@@ -96,5 +96,19 @@ def test_more_input_is_dealt_out_to_more_tasks(spark, monkeypatch):
         assert grouped.rdd.getNumPartitions() >= 40
 
 
+def test_gold_state_is_written_without_sorting(spark, monkeypatch, tmp_path):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        if "/data/" in path:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    folder = tables_dir("sf0.001")
+    GoldState(spark, str(tmp_path), load_rules(spark, folder)).seed(load(spark, folder, "export_rows"), 0)
+    assert min(open_files) >= 24
+
+
 def test_stored_groups_add_nothing_up_while_scanning(spark):
     assert "Aggregate" not in while_scanning(group_totals(load(spark, tables_dir("sf0.001"), "export_rows")))
