@@ -96,11 +96,12 @@ def test_more_input_is_dealt_out_to_more_tasks(spark, monkeypatch):
         assert grouped.rdd.getNumPartitions() >= 40
 
 
-def test_gold_state_is_written_without_sorting(spark, monkeypatch, tmp_path):
-    write, open_files = DataFrameWriter.parquet, []
+def test_gold_state_is_written_without_sorting_or_moving_labelled_rows(spark, monkeypatch, tmp_path):
+    write, plans, open_files = DataFrameWriter.parquet, {}, []
 
     def parquet(self, path, *args, **kwargs):
         if "/data/" in path:
+            plans[path.removeprefix(str(tmp_path)).split("/")[1]] = plan_of(self._df)
             open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
         return write(self, path, *args, **kwargs)
 
@@ -108,6 +109,7 @@ def test_gold_state_is_written_without_sorting(spark, monkeypatch, tmp_path):
     folder = tables_dir("sf0.001")
     GoldState(spark, str(tmp_path), load_rules(spark, folder)).seed(load(spark, folder, "export_rows"), 0)
     assert min(open_files) >= 24
+    assert "REBALANCE" in plans["groups"] and "REBALANCE" not in plans["gold"]
 
 
 def test_stored_groups_add_nothing_up_while_scanning(spark):
